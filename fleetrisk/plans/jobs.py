@@ -13,6 +13,10 @@ from fleetrisk.operators import cohorts as co
 from fleetrisk.operators import faults as fa
 from fleetrisk.operators import features as fe
 from fleetrisk.operators import telemetry as te
+from fleetrisk.operators import quality as qu
+from fleetrisk.operators import smoothing as sm
+from fleetrisk.operators import standins as st
+from fleetrisk.operators import evaluation as ev
 from fleetrisk.sources.tables import Tables
 
 
@@ -143,3 +147,96 @@ def fault_day_pairs(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) ->
     """Feature truck-days paired with the preselected faults that count for them."""
     plan = fe.plan_features(Tables(spark, base), cfg)
     return fe.fault_day_pairs(plan.days, plan.preselected, cfg)
+
+
+# Input monitoring
+
+def distinct_trucks(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Rows and distinct trucks per source table."""
+    t = Tables(spark, base)
+    names = ["trucks", "warranty_claims", "fault_events", "engine_cells", "backpressure_bins",
+             "daily_usage", "fleet_owners"]
+    return qu.distinct_trucks({n: getattr(t, n) for n in names})
+
+
+def approx_distinct_trucks(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Approximate distinct trucks reporting engine data per day."""
+    return qu.approx_distinct_trucks(Tables(spark, base).engine_cells)
+
+
+def input_quality_report(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Raw rows failing each input check."""
+    t = Tables(spark, base)
+    return qu.input_quality_report(t.fault_events, t.telematics_devices, t.engine_cells, t.backpressure_bins,
+                                   t.daily_usage, t.warranty_claims, t.trucks)
+
+
+def telemetry_coverage(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per cohort: trucks with telemetry and with feature rows."""
+    t = Tables(spark, base)
+    plan = fe.plan_features(t, cfg)
+    telemetry = te.daily_telemetry(t.backpressure_bins, t.engine_cells, t.daily_usage, cfg.day_min, cfg)
+    return qu.telemetry_coverage(plan.cohorts, telemetry, plan.features)
+
+
+# Stand-in scores: smoothing, alerts and evaluation
+
+def _scoring_standin(spark: SparkSession, base: str, cfg: RunConfig) -> DataFrame:
+    return st.scoring_standin(feature_table(spark, base, cfg))
+
+
+def _labelled_standin(spark: SparkSession, base: str, cfg: RunConfig) -> DataFrame:
+    return st.labelled_standin(feature_table(spark, base, cfg))
+
+
+def rolling_mean_labels(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Trailing seven-row mean of each truck's daily stand-in score, rounded to a label."""
+    scores = sm.rolling_mean(_scoring_standin(spark, base, cfg), "prob", cfg.rolling_rows)
+    return scores.select("vin", "day", "prob", "mean7", sm.round_half_even("mean7").alias("label"))
+
+
+def ewma_scores(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Exponentially weighted mean (span seven) of each truck's daily stand-in score."""
+    return sm.ewma(_scoring_standin(spark, base, cfg), "prob", cfg.ewma_span).select("vin", "day", "prob", "ewma")
+
+
+def latest_risk_per_truck(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Mean of each truck's last three smoothed stand-in scores, last day and miles."""
+    smoothed = sm.ewma(_scoring_standin(spark, base, cfg), "prob", cfg.ewma_span)
+    return sm.latest_risk(smoothed, "ewma", cfg.tail_rows)
+
+
+def risk_alerts(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Trucks whose recent smoothed stand-in risk reaches the alert threshold."""
+    return sm.risk_alerts(latest_risk_per_truck(spark, base, cfg), cfg.alert_threshold)
+
+
+def confusion_matrix(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Labelled stand-in predictions per (label, prediction) cell."""
+    scored = _labelled_standin(spark, base, cfg).withColumn("prediction", st.raw_prediction())
+    return ev.confusion_matrix(scored)
+
+
+def classification_report(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per-class precision, recall, F1 and support of labelled stand-in predictions."""
+    scored = _labelled_standin(spark, base, cfg).withColumn("prediction", st.raw_prediction())
+    return ev.classification_report(scored)
+
+
+def _raw_and_smoothed(labelled: DataFrame, cfg: RunConfig) -> DataFrame:
+    raw = labelled.select("label", st.raw_prediction().alias("prediction"), F.lit("raw").alias("mode"))
+    smoothed = sm.rolling_mean(labelled, "prob", cfg.rolling_rows).select(
+        "label", sm.round_half_even("mean7").alias("prediction"), F.lit("smoothed").alias("mode"))
+    return raw.unionByName(smoothed)
+
+
+def smoothed_evaluation(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Confusion cells of raw and seven-row smoothed stand-in predictions."""
+    both = _raw_and_smoothed(_labelled_standin(spark, base, cfg), cfg)
+    return ev.confusion_matrix(both, group_cols=["mode"]).select("mode", "label", "prediction", "rows")
+
+
+def probability_histogram(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Ten-bin histograms of stand-in scores per label and for scoring trucks."""
+    features = feature_table(spark, base, cfg)
+    return ev.probability_histogram(st.labelled_standin(features), st.scoring_standin(features))

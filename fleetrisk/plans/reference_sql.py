@@ -173,3 +173,131 @@ FROM steps GROUP BY cohort, step, rule"""
 FEATURE_TABLE_SQL = _with(*FEATURE_CTES) + "SELECT * FROM features"
 DECAYED_FAULT_COUNTS_SQL = _with(*FEATURE_CTES) + "SELECT * FROM counts"
 FAULT_DAY_PAIRS_SQL = _with(*FEATURE_CTES) + "SELECT * FROM pairs"
+
+SOURCES = ["trucks", "warranty_claims", "fault_events", "engine_cells", "backpressure_bins", "daily_usage",
+           "fleet_owners"]
+DISTINCT_TRUCKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source, count(*) AS rows, count(DISTINCT vin) AS trucks FROM {t}" for t in SOURCES
+)
+APPROX_DISTINCT_TRUCKS_SQL = "SELECT dte, count(*) AS rows, count(DISTINCT vin) AS trucks FROM engine_cells GROUP BY dte"
+
+INPUT_QUALITY_REPORT_SQL = _with(PARSED) + f"""
+SELECT 'fault_events' AS source, c.check, c.failing, (SELECT count(*) FROM fault_events) AS rows
+FROM (
+  SELECT 'time_unreadable' AS check, count(*) FILTER (WHERE fault_ts IS NULL) AS failing FROM parsed
+  UNION ALL SELECT 'code_unwatched', count(*) FILTER (WHERE spn IS NULL OR spn NOT IN ({CODES})) FROM fault_events
+  UNION ALL SELECT 'device_unlisted', count(*) FILTER (WHERE device_description IS NULL OR device_description NOT IN
+      (SELECT device_description FROM telematics_devices WHERE device_description IS NOT NULL)) FROM fault_events
+  UNION ALL SELECT 'status_invalid', count(*) FILTER (WHERE fault_status IS NULL OR fault_status NOT IN ({STATUSES}))
+      FROM fault_events
+  UNION ALL SELECT 'sa_not_engine', count(*) FILTER (WHERE sa IS NULL OR sa <> '0') FROM fault_events) c
+UNION ALL
+SELECT 'engine_cells', 'out_of_range', count(*) FILTER (WHERE NOT coalesce(engine_speed_rpm_bin > 900
+    AND engine_torque_pct > 0 AND engine_torque_pct <= 120 AND avg_hp > 0 AND avg_hp < 400, false)), count(*)
+FROM engine_cells
+UNION ALL
+SELECT 'backpressure_bins', 'out_of_range', count(*) FILTER (WHERE bp_bin IS NULL OR bp_bin >= 400
+    OR counts IS NULL OR try_strptime(dte, '%Y-%m-%d') IS NULL), count(*) FROM backpressure_bins
+UNION ALL
+SELECT 'daily_usage', 'miles_null', count(*) FILTER (WHERE miles IS NULL), count(*) FROM daily_usage
+UNION ALL
+SELECT 'daily_usage', 'miles_negative', count(*) FILTER (WHERE miles < 0), count(*) FROM daily_usage
+UNION ALL
+SELECT 'warranty_claims', 'mode_unqualified', count(*) FILTER (WHERE failure_mode IS NULL
+    OR failure_mode NOT IN ({MODES})), count(*) FROM warranty_claims
+UNION ALL
+SELECT 'warranty_claims', 'date_null', count(*) FILTER (WHERE fail_date IS NULL), count(*) FROM warranty_claims
+UNION ALL
+SELECT 'trucks', 'build_date_null', count(*) FILTER (WHERE trk_build_date IS NULL), count(*) FROM trucks"""
+
+TELEMETRY_COVERAGE_SQL = _with(*FEATURE_CTES) + """
+SELECT c.cohort, count(*) AS trucks,
+       count(*) FILTER (WHERE c.vin IN (SELECT vin FROM telemetry)) AS with_telemetry,
+       count(*) FILTER (WHERE c.vin IN (SELECT vin FROM features)) AS with_features,
+       coalesce(sum((SELECT count(*) FROM features f WHERE f.vin = c.vin)), 0) AS feature_rows
+FROM cohorts c GROUP BY c.cohort"""
+
+SCORING_STANDIN = """scoring_standin AS (
+  SELECT vin, day, max(bp3 + bp4) AS prob, max(miles) AS miles
+  FROM features WHERE cohort = 'scoring' GROUP BY vin, day)"""
+LABELLED_STANDIN = """labelled_standin AS (
+  SELECT vin, day, max(bp3 + bp4) AS prob, max(CASE WHEN cohort = 'failed' THEN 1 ELSE 0 END) AS label
+  FROM features WHERE cohort IN ('failed', 'healthy') GROUP BY vin, day)"""
+EWMA = """numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY vin ORDER BY day) AS r FROM scoring_standin),
+ewma AS (
+  SELECT a.vin, a.day, a.prob, a.miles, a.r,
+         sum(pow(0.75, a.r - b.r) * b.prob) / sum(pow(0.75, a.r - b.r)) AS ewma
+  FROM numbered a JOIN numbered b ON a.vin = b.vin AND b.r <= a.r
+  GROUP BY a.vin, a.day, a.prob, a.miles, a.r)"""
+LATEST = """latest AS (
+  SELECT vin,
+         avg(ewma) FILTER (WHERE r > n - 3) AS prob,
+         max(day) AS last_day,
+         arg_max_null(miles, day) AS miles,
+         count(*) AS rows
+  FROM (SELECT *, count(*) OVER (PARTITION BY vin) AS n FROM ewma) GROUP BY vin)"""
+STANDIN_CTES = FEATURE_CTES + (SCORING_STANDIN, LABELLED_STANDIN)
+
+ROLLING_MEAN_LABELS_SQL = _with(*STANDIN_CTES) + """
+SELECT vin, day, prob, mean7, CAST(round_even(mean7, 0) AS INTEGER) AS label FROM (
+  SELECT vin, day, prob,
+         avg(prob) OVER (PARTITION BY vin ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean7
+  FROM scoring_standin)"""
+EWMA_SCORES_SQL = _with(*STANDIN_CTES, EWMA) + "SELECT vin, day, prob, ewma FROM ewma"
+LATEST_RISK_PER_TRUCK_SQL = _with(*STANDIN_CTES, EWMA, LATEST) + "SELECT * FROM latest"
+RISK_ALERTS_SQL = _with(*STANDIN_CTES, EWMA, LATEST) + "SELECT vin, prob, miles FROM latest WHERE prob >= 0.8"
+
+CELLS = "(VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS g(label, prediction)"
+CONFUSION_MATRIX_SQL = _with(*STANDIN_CTES) + f"""
+SELECT g.label, g.prediction, count(s.vin) AS rows
+FROM {CELLS}
+LEFT JOIN (SELECT vin, label, CAST(prob > 0.5 AS INTEGER) AS prediction FROM labelled_standin) s
+  ON s.label = g.label AND s.prediction = g.prediction
+GROUP BY g.label, g.prediction"""
+CLASSIFICATION_REPORT_SQL = _with(*STANDIN_CTES) + """
+, s AS (SELECT label, CAST(prob > 0.5 AS INTEGER) AS prediction FROM labelled_standin),
+per AS (
+  SELECT c AS cls,
+    (SELECT count(*) FROM s WHERE prediction = c AND label = c) AS tp,
+    (SELECT count(*) FROM s WHERE prediction = c) AS pred,
+    (SELECT count(*) FROM s WHERE label = c) AS support
+  FROM (VALUES (0), (1)) AS v(c)),
+m AS (
+  SELECT cls, CASE WHEN pred = 0 THEN 0.0 ELSE tp / pred END AS p,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS r, support FROM per),
+mf AS (SELECT *, CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END AS f FROM m),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = prediction) AS ok FROM s)
+SELECT CAST(cls AS VARCHAR) AS name, p AS precision, r AS recall, f AS f1, support FROM mf
+UNION ALL SELECT 'accuracy', a, a, a, n FROM (SELECT CASE WHEN n = 0 THEN 0.0 ELSE ok / n END AS a, n FROM tot)
+UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), (SELECT n FROM tot) FROM mf
+UNION ALL SELECT 'weighted avg',
+  coalesce(sum(p * support) / nullif(sum(support), 0), 0), coalesce(sum(r * support) / nullif(sum(support), 0), 0),
+  coalesce(sum(f * support) / nullif(sum(support), 0), 0), (SELECT n FROM tot) FROM mf"""
+SMOOTHED_EVALUATION_SQL = _with(*STANDIN_CTES) + f"""
+, preds AS (
+  SELECT 'raw' AS mode, label, CAST(prob > 0.5 AS INTEGER) AS prediction FROM labelled_standin
+  UNION ALL
+  SELECT 'smoothed', label, CAST(round_even(avg(prob) OVER (PARTITION BY vin ORDER BY day
+      ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 0) AS INTEGER) FROM labelled_standin)
+SELECT m.mode, g.label, g.prediction, count(p.mode) AS rows
+FROM (VALUES ('raw'), ('smoothed')) AS m(mode) JOIN {CELLS} ON true
+LEFT JOIN preds p ON p.mode = m.mode AND p.label = g.label AND p.prediction = g.prediction
+GROUP BY m.mode, g.label, g.prediction"""
+PROBABILITY_HISTOGRAM_SQL = _with(*STANDIN_CTES) + """
+, rows_ AS (
+  SELECT CAST(label AS VARCHAR) AS grp, prob, 0.0 AS lo, 1.0 AS hi FROM labelled_standin
+  UNION ALL
+  SELECT 'scoring', prob,
+         CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END, CASE WHEN mn = mx THEN mn + 0.5 ELSE mx END
+  FROM scoring_standin, (SELECT min(prob) AS mn, max(prob) AS mx FROM scoring_standin)),
+groups AS (SELECT grp, count(*) AS n, min(lo) AS lo, min(hi) AS hi FROM rows_ GROUP BY grp),
+grid AS (SELECT g.*, b.bin FROM groups g, range(1, 11) AS b(bin)),
+binned AS (
+  SELECT grp, least(CAST(floor((prob - lo) * 10 / (hi - lo)) AS INTEGER) + 1, 10) AS bin
+  FROM rows_ WHERE prob >= lo AND prob <= hi)
+SELECT g.grp AS "group", CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 10 AS lower,
+       g.lo + g.bin * (g.hi - g.lo) / 10 AS upper, count(b.grp) AS rows,
+       CASE WHEN g.grp <> 'scoring' THEN count(b.grp) / (g.n * (g.hi - g.lo) / 10) END AS density
+FROM grid g LEFT JOIN binned b ON b.grp = g.grp AND b.bin = g.bin
+GROUP BY g.grp, g.bin, g.lo, g.hi, g.n"""
