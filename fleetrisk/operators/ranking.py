@@ -24,11 +24,13 @@ def random_position(
     seed: int,
     out: str = "position",
     buckets: int = 64,
+    size_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: a 0-based position in a seeded random order within each group.
 
     Positions are a permutation of ``0..n-1`` per group; the order depends only
-    on the key values and the seed, not on partitioning.
+    on the key values and the seed, not on partitioning. ``size_out`` also adds
+    the group's row count.
     """
     key = F.xxhash64(F.lit(seed), *[col_(c) for c in key_cols])
     salted = df.withColumn("_key", key).withColumn("_salt", F.pmod(F.col("_key"), F.lit(buckets)))
@@ -37,11 +39,14 @@ def random_position(
         "_local",
         F.row_number().over(Window.partitionBy(*parts).orderBy("_key", *key_cols)) - 1,
     )
-    sizes = salted.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = salted.groupBy(*parts).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    if size_out:
+        offsets = offsets.withColumn(size_out, F.sum("_cnt").over(Window.partitionBy(*group_cols)))
+    offsets = offsets.drop("_cnt")
     return (
         local.join(offsets, on=parts, how="inner")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_key", "_salt", "_local", "_offset")
+        .select(*df.columns, out, *([size_out] if size_out else []))
     )

@@ -19,10 +19,11 @@ def _order(order_cols: list[str]) -> list[Column]:
     return [F.col(c) for c in order_cols]
 
 
-def rolling_mean(df: DataFrame, value: str = "prob", rows: int = 7, key: str = "vin",
+def rolling_mean(df: DataFrame, value: str = "prob", rows: int = 7, key: str | list[str] = "vin",
                  order: list[str] | None = None, out: str = "mean7") -> DataFrame:
     """Trailing mean over the row and up to ``rows - 1`` earlier rows of the same key."""
-    w = Window.partitionBy(key).orderBy(*_order(order or ["day"])).rowsBetween(-(rows - 1), 0)
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*keys).orderBy(*_order(order or ["day"])).rowsBetween(-(rows - 1), 0)
     return df.withColumn(out, F.avg(value).over(w))
 
 
