@@ -301,3 +301,60 @@ SELECT g.grp AS "group", CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * (g.
        CASE WHEN g.grp <> 'scoring' THEN count(b.grp) / (g.n * (g.hi - g.lo) / 10) END AS density
 FROM grid g LEFT JOIN binned b ON b.grp = g.grp AND b.bin = g.bin
 GROUP BY g.grp, g.bin, g.lo, g.hi, g.n"""
+
+STREAM_FAULT_INGEST_SQL = _with(PARSED) + (
+    "SELECT *, CAST(fault_ts AS DATE) AS fault_day FROM parsed WHERE fault_ts IS NOT NULL")
+STREAM_WATCHED_FAULT_COUNTS_SQL = _with(PARSED) + f"""
+SELECT vin, CAST(fault_ts AS DATE) AS fault_day, spn, count(*) AS faults, max(received_at) AS last_received
+FROM parsed WHERE fault_ts IS NOT NULL AND spn IN ({CODES}) GROUP BY 1, 2, 3"""
+MERGE_CLAIM_UPDATES_SQL = _with(QUALIFYING) + """
+SELECT vin, arg_max_null(fail_date, claim_seq) AS fail_date, max(claim_seq) AS claim_seq
+FROM qualifying WHERE vin IS NOT NULL GROUP BY vin"""
+
+PUBLISH_FLEET_RISK_TABLE_SQL = _with(*STANDIN_CTES, EWMA, LATEST) + """
+SELECT l.vin, f.fleetname, l.prob, l.miles
+FROM latest l JOIN fleet_owners f ON l.vin = f.vin WHERE l.prob >= 0.8"""
+ALERTS_PER_FLEET_SQL = _with(*STANDIN_CTES, EWMA, LATEST) + """
+SELECT f.fleetname, count(DISTINCT l.vin) AS trucks, max(l.prob) AS max_prob
+FROM latest l JOIN fleet_owners f ON l.vin = f.vin WHERE l.prob >= 0.8 GROUP BY f.fleetname"""
+
+M1 = ["miles", "hours", "bp0", "bp1", "bp2", "bp3", "bp4", "tq0", "tq1", "tq2", "tq3", "tq4", *CODE_LIST]
+TRAINING = f"""training AS (
+  SELECT *, CASE WHEN cohort = 'failed' THEN 1 ELSE 0 END AS label, CAST(engine_hp AS VARCHAR) AS engine_hp_cat
+  FROM features WHERE cohort IN ('failed', 'healthy') AND {' AND '.join(f'{c} IS NOT NULL' for c in M1)})"""
+SCORING = "scoring AS (SELECT *, CAST(engine_hp AS VARCHAR) AS engine_hp_cat FROM features WHERE cohort = 'scoring')"
+STATS = f"""stats AS (
+  SELECT {', '.join(f'median({c}) AS med_{c}, avg({c}) AS mean_{c}, stddev_pop({c}) AS sd_{c}' for c in M1)}
+  FROM training)"""
+MODEL_CTES = FEATURE_CTES + (TRAINING, SCORING, STATS)
+FEATURE_NAMES = [
+    "vin", "day", "cohort", "t_diff", "bp0", "bp1", "bp2", "bp3", "bp4", "tq0", "tq1", "tq2", "tq3", "tq4",
+    "hp0", "hp1", "hp2", "hp3", "hp4", "miles", "hours", "mdl_7_cd", "model_mjr", "engine_hp", "trans_fwd_gears",
+    "def_tanks_gallons", *CODE_LIST,
+]
+
+
+def _impute(c: str) -> str:
+    return f"coalesce(CAST(s.{c} AS DOUBLE), st.med_{c})"
+
+
+def _scale(c: str) -> str:
+    return f"({_impute(c)} - st.mean_{c}) / CASE WHEN coalesce(st.sd_{c}, 0) = 0 THEN 1 ELSE st.sd_{c} END"
+
+
+BALANCED_CLASS_WEIGHTS_SQL = _with(*MODEL_CTES) + """
+SELECT label, count(*) AS rows,
+       (SELECT count(*) FROM training) / ((SELECT count(DISTINCT label) FROM training) * count(*)) AS weight
+FROM training GROUP BY label"""
+MEDIAN_IMPUTE_SQL = _with(*MODEL_CTES) + "SELECT " + ", ".join(
+    f"{_impute(c)} AS {c}" if c in M1 else f"s.{c}" for c in FEATURE_NAMES) + " FROM scoring s, stats st"
+STANDARDIZE_FEATURES_SQL = _with(*MODEL_CTES) + "SELECT " + ", ".join(
+    f"{_scale(c)} AS {c}" if c in M1 else f"s.{c}" for c in FEATURE_NAMES) + " FROM scoring s, stats st"
+MODES = """modes AS (
+  SELECT (SELECT model_mjr FROM training WHERE model_mjr IS NOT NULL GROUP BY model_mjr
+          ORDER BY count(*) DESC, model_mjr LIMIT 1) AS mode_mjr,
+         (SELECT engine_hp_cat FROM training WHERE engine_hp_cat IS NOT NULL GROUP BY engine_hp_cat
+          ORDER BY count(*) DESC, engine_hp_cat LIMIT 1) AS mode_hp)"""
+MODE_IMPUTE_SQL = _with(*MODEL_CTES, MODES) + "SELECT " + ", ".join(
+    "coalesce(s.model_mjr, m.mode_mjr) AS model_mjr" if c == "model_mjr" else f"s.{c}" for c in FEATURE_NAMES
+) + ", coalesce(s.engine_hp_cat, m.mode_hp) AS engine_hp_cat FROM scoring s, modes m"

@@ -59,3 +59,20 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     root = shared_dir(spark)
     name = run_id if run_id is not None else uuid.uuid4().hex[:12]
     return os.path.join(root, "fleetrisk", job, name)
+
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    return _status(spark, path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and bool(status.isDirectory())
