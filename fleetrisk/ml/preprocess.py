@@ -95,8 +95,8 @@ def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> Da
 def top_value(df: DataFrame, col: str) -> str | None:
     """Most frequent non-null value, smallest in text order on ties."""
     row = (
-        df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c"))
-        .orderBy(F.col("c").desc(), F.col(col).asc()).limit(1).first()
+        df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_count"))
+        .orderBy(F.col("_count").desc(), F.col(col).asc()).limit(1).first()
     )
     return None if row is None else row[col]
 
