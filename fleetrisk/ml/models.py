@@ -273,6 +273,19 @@ def grid_search(train: DataFrame, d: int, mc: ModelConfig):
     return scores, best, model.bestModel
 
 
+def sized_for_fitting(train: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Persist the training rows in as many partitions as their size needs.
+
+    Iterative fits run one small job per iteration; tasks over near-empty
+    partitions cost more in scheduling than they compute. The partition count
+    grows with the rows, up to the cluster's parallelism.
+    """
+    n = train.count()
+    cap = max(1, train.sparkSession.sparkContext.defaultParallelism)
+    parts = max(1, min(cap, -(-n // rows_per_partition)))
+    return train.repartition(parts).persist()
+
+
 def prepare_training(rows: DataFrame, pre: Preprocessor) -> DataFrame:
     key = F.xxhash64(*[F.col(c) for c in ("vin", "day", "t_diff", "bp0", "bp3", "tq0", "miles") if c in rows.columns])
     return (
@@ -306,7 +319,7 @@ class MemberFits:
 
     @property
     def train(self) -> DataFrame:
-        return self._get("train", lambda: prepare_training(self.rows, self.pre).persist())
+        return self._get("train", lambda: sized_for_fitting(prepare_training(self.rows, self.pre)))
 
     def gbt(self):
         return self._get("gbt", lambda: fit_gbt(self.train, self.mc))

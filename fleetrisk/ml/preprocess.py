@@ -38,7 +38,7 @@ def _long(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 100_000) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
     if not cols:
         return {}

@@ -56,31 +56,41 @@ def first_counted_day(fault_ts: str = "fault_ts"):
     return F.when(midnight(d) == F.col(fault_ts), d).otherwise(F.date_add(d, 1))
 
 
-def decayed_fault_counts(days: DataFrame, preselected: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Per distinct truck-day of ``days``: each code's decayed fault count up to that day."""
-    codes = code_columns()
+def fault_day_weights(preselected: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per truck and first counted day: each code's summed fault weight (one row per truck-day)."""
     weight = decay_weight("t_diff", cfg.decay)
-    fault_days = (
+    return (
         preselected.where(F.col("fault_ts").isNotNull())
         .groupBy("vin", first_counted_day().alias("day"))
-        .agg(*[F.coalesce(F.sum(F.when(F.col("spn") == c, weight)), F.lit(0.0)).alias(c) for c in codes])
-        .withColumn("_kind", F.lit(0))
-        .withColumn("cohort", F.lit(None).cast("string"))
-    )
-    truck_days = (
-        days.select("vin", "day", "cohort").distinct()
-        .select("vin", "day", "cohort", *[F.lit(0.0).alias(c) for c in codes])
-        .withColumn("_kind", F.lit(1))
+        .agg(*[F.coalesce(F.sum(F.when(F.col("spn") == c, weight)), F.lit(0.0)).alias(c) for c in code_columns()])
     )
+
+
+def with_running_counts(rows: DataFrame, preselected: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Add each code's decayed fault count up to the row's day to every row of ``rows``.
+
+    Fault-day rows and ``rows`` are stacked per truck, ordered by day with the
+    faults of a day first, and summed with a running window; repeated rows of a
+    truck-day get equal values.
+    """
+    codes = code_columns()
+    faults = fault_day_weights(preselected, cfg).withColumn("_kind", F.lit(0))
+    days = rows.select("*", *[F.lit(0.0).alias(c) for c in codes], F.lit(1).alias("_kind"))
     running = Window.partitionBy("vin").orderBy("day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    both = fault_days.unionByName(truck_days)
+    both = days.unionByName(faults, allowMissingColumns=True)
     return (
-        both.select("vin", "day", "cohort", "_kind", *[F.sum(c).over(running).alias(c) for c in codes])
+        both.select(*rows.columns, "_kind", *[F.sum(c).over(running).alias(c) for c in codes])
         .where(F.col("_kind") == 1)
-        .select("vin", "day", "cohort", *codes)
+        .drop("_kind")
     )
 
 
+def decayed_fault_counts(days: DataFrame, preselected: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per distinct truck-day of ``days``: each code's decayed fault count up to that day."""
+    truck_days = days.select("vin", "day", "cohort").distinct()
+    return with_running_counts(truck_days, preselected, cfg).select("vin", "day", "cohort", *code_columns())
+
+
 def fault_day_pairs(days: DataFrame, preselected: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Each truck-day paired with every preselected fault of the truck at or before its midnight."""
     truck_days = days.select("vin", "day").distinct()
@@ -148,9 +158,8 @@ def plan_features(tables: Tables, cfg: RunConfig = DEFAULT, prune_days: bool = T
     preselected = preselect_faults(tables.fault_events, cohorts, tables.telematics_devices, cfg)
     counts = decayed_fault_counts(days, preselected, cfg)
     features = (
-        days.join(truck_attributes(tables.trucks), on="vin", how="inner")
-        .join(counts.drop("cohort"), on=["vin", "day"], how="left")
-        .fillna(0.0, subset=code_columns())
+        with_running_counts(days.drop("anchor"), preselected, cfg)
+        .join(truck_attributes(tables.trucks), on="vin", how="inner")
         .select(*FEATURE_COLUMNS)
     )
     return FeaturePlan(cohorts, telemetry, days, preselected, counts, features)
