@@ -7,12 +7,14 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from fleetrisk import __version__
 from fleetrisk.config import RunConfig
 from fleetrisk.session import run_folder
 
 
 def run_id(base: str, cfg: RunConfig) -> str:
-    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]
+    """Run date, input folder and library version: outputs of another version are never reused."""
+    digest = hashlib.sha1(f"{base.rstrip('/')}|{__version__}|{cfg!r}".encode()).hexdigest()[:10]
     return f"{cfg.run_date_suffix}-{digest}"
 
 
