@@ -73,6 +73,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (none when it is absent)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and bool(status.isDirectory())

@@ -7,11 +7,12 @@ micro-batch exactly once through their metadata logs; with a checkpoint per
 sink, a stopped run resumes where it left off, and late rows are simply
 appended to their day's partition. No lateness rule drops anything.
 
-``count_watched_faults`` keeps per-(vin, fault day, code) counts. Each
-micro-batch writes its partial counts under its own batch id, replacing any
-earlier attempt of the same batch, so a replay after a failure can never
-count twice; the keyed results table is the sum over batches. This keeps no
-ever-growing state store, which matters because late rows may touch any day.
+``count_watched_faults`` keeps per-(vin, fault day, code) counts as a
+``BatchedKeyedTable``: each micro-batch writes its partial counts under its
+own batch id, so a replay after a failure can never count twice, and the
+table is the sum over batches, compacted into a snapshot once enough batches
+have piled up. This keeps no ever-growing state store, which matters because
+late rows may touch any day.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 
 from fleetrisk.config import WATCHED_CODES
 from fleetrisk.operators.faults import parse_fault_times
-from fleetrisk.session import is_directory, path_exists
+from fleetrisk.session import is_directory
 from fleetrisk.sources.tables import SCHEMAS
+from fleetrisk.streaming.keyed import BatchedKeyedTable
+
+COMPACT_AFTER_BATCHES = 16
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -81,32 +85,36 @@ def _partial_counts(batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("faults"), F.max("received_at").alias("last_received"))
 
 
+def _merge_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("vin", "fault_day", "spn").agg(
+        F.sum("faults").cast("long").alias("faults"), F.max("last_received").alias("last_received"))
+
+
+def fault_count_table(spark: SparkSession, out: str) -> BatchedKeyedTable:
+    schema = "vin string, fault_day date, spn string, faults bigint, last_received timestamp_ntz"
+    return BatchedKeyedTable(spark, out, _partial_counts, _merge_counts, schema)
+
+
 def count_watched_faults(spark: SparkSession, source: str, out: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``source`` into running counts per (vin, fault_day, spn) of the watched codes."""
+                         max_files_per_trigger: int | None = None,
+                         compact_after: int = COMPACT_AFTER_BATCHES) -> DataFrame:
+    """Stream ``source`` into running counts per (vin, fault_day, spn) of the watched codes.
+
+    Once the stream has caught up, the counts are compacted into a snapshot if
+    ``compact_after`` or more batches were written since the last one.
+    """
     watched = (
         parse_fault_times(read_fault_stream(spark, source, max_files_per_trigger))
         .where(F.col("spn").isin(*WATCHED_CODES) & F.col("fault_ts").isNotNull())
         .withColumn("fault_day", F.to_date("fault_ts"))
     )
-    deltas = os.path.join(out, "batches")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _partial_counts(batch).write.mode("overwrite").parquet(os.path.join(deltas, f"batch_id={batch_id}"))
-
-    _run(watched.writeStream.foreachBatch(write_batch)
+    table = fault_count_table(spark, out)
+    _run(watched.writeStream.foreachBatch(table.write_batch)
          .option("checkpointLocation", os.path.join(out, "_checkpoints", "counts")))
-    return watched_fault_counts(spark, out)
+    table.compact(min_batches=compact_after)
+    return table.read()
 
 
 def watched_fault_counts(spark: SparkSession, out: str) -> DataFrame:
     """The keyed results table: per-batch partial counts summed per key."""
-    deltas = os.path.join(out, "batches")
-    if not path_exists(spark, deltas):
-        schema = "vin string, fault_day date, spn string, faults bigint, last_received timestamp_ntz"
-        return spark.createDataFrame([], schema)
-    return (
-        spark.read.parquet(deltas)
-        .groupBy("vin", "fault_day", "spn")
-        .agg(F.sum("faults").cast("long").alias("faults"), F.max("last_received").alias("last_received"))
-    )
+    return fault_count_table(spark, out).read()

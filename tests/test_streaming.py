@@ -60,3 +60,37 @@ def test_fault_ingest_and_counts_resume(spark, scratch):
     total = counts.agg(F.sum("faults")).first()[0]
     from fleetrisk.config import WATCHED_CODES
     assert total == parsed.where(F.col("fault_ts").isNotNull() & F.col("spn").isin(*WATCHED_CODES)).count()
+
+
+def test_compaction_keeps_counts_and_upserts(spark, scratch):
+    faults = read_table(spark, data_dir("odd"), "fault_events")
+    claims = read_table(spark, data_dir("odd"), "warranty_claims")
+    live_f, live_c = os.path.join(scratch, "live_f"), os.path.join(scratch, "live_c")
+    os.makedirs(live_f)
+    os.makedirs(live_c)
+    _split(spark, faults, os.path.join(scratch, "staged_f"), 4)
+    _split(spark, claims, os.path.join(scratch, "staged_c"), 3)
+    counts_out, claims_out = os.path.join(scratch, "counts"), os.path.join(scratch, "claims")
+
+    _move_into(os.path.join(scratch, "staged_f"), live_f, ["part0", "part1"])
+    _move_into(os.path.join(scratch, "staged_c"), live_c, ["part0", "part1"])
+    sf.count_watched_faults(spark, live_f, counts_out, max_files_per_trigger=1, compact_after=1)
+    sc.merge_claim_updates(spark, live_c, claims_out, max_files_per_trigger=1, compact_after=1)
+    table = sf.fault_count_table(spark, counts_out)
+    assert table.snapshot_upto() == max(table.batch_ids())
+    assert table.pending() == 0
+
+    _move_into(os.path.join(scratch, "staged_f"), live_f, ["part2", "part3"])
+    _move_into(os.path.join(scratch, "staged_c"), live_c, ["part2"])
+    counts = sf.count_watched_faults(spark, live_f, counts_out, max_files_per_trigger=1, compact_after=100)
+    got = sc.merge_claim_updates(spark, live_c, claims_out, max_files_per_trigger=1, compact_after=100)
+    assert table.pending() == 2
+
+    from fleetrisk.config import WATCHED_CODES
+    want = (parse_fault_times(faults).where(F.col("fault_ts").isNotNull() & F.col("spn").isin(*WATCHED_CODES))
+            .groupBy("vin", F.to_date("fault_ts").alias("fault_day"), "spn").count())
+    assert rows_of([tuple(r) for r in counts.select("vin", "fault_day", "spn", "faults").collect()]) == \
+        rows_of([tuple(r) for r in want.collect()])
+    want_claims = co.failure_date_per_truck(claims).select("vin", "fail_date")
+    assert rows_of([tuple(r) for r in got.select("vin", "fail_date").collect()]) == \
+        rows_of([tuple(r) for r in want_claims.collect()])
