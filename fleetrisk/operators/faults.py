@@ -19,7 +19,7 @@ from fleetrisk.config import (
     RunConfig,
     code_columns,
 )
-from fleetrisk.functions.columns import day_offset, parse_fault_time
+from fleetrisk.functions.columns import day_offset, model_family, parse_fault_time
 from fleetrisk.operators.cohorts import FAILED, HEALTHY
 from fleetrisk.operators.joins import bounded_broadcast
 
@@ -161,3 +161,27 @@ def fault_arrival_lag(faults: DataFrame) -> DataFrame:
             F.max("_lag").cast("double").alias("max_lag_hours"),
         )
     )
+
+
+def fault_code_trend(faults: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Per model family, fault week (starting Monday) and watched code: trucks reporting it and records.
+
+    Faults are first reduced to one row per (vin, week, code), so the join to
+    the truck list carries at most weeks x codes rows per truck however many
+    records a truck sends. A truck listed more than once takes the smallest
+    family among its rows; faults of unlisted trucks, or of trucks with no
+    model code, fall under a null family. Rows whose time cannot be read have
+    no week and are left out.
+    """
+    per_truck = (
+        watched_fault_events(faults)
+        .where(F.col("fault_ts").isNotNull())
+        .groupBy("vin", F.to_date(F.date_trunc("week", "fault_ts")).alias("week_start"), "spn")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    families = trucks.groupBy("vin").agg(F.min(model_family("mdl_7_cd")).alias("model_mjr"))
+    return (
+        per_truck.join(families, on="vin", how="left")
+        .groupBy("model_mjr", "week_start", "spn")
+        .agg(F.count(F.lit(1)).alias("trucks"), F.sum("records").cast("long").alias("faults"))
+    )

@@ -131,6 +131,12 @@ def fault_arrival_lag(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT)
     return fa.fault_arrival_lag(Tables(spark, base).fault_events)
 
 
+def fault_code_trend(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Trucks reporting each watched code per model family and week, to spot fleet-wide fault waves."""
+    t = Tables(spark, base)
+    return fa.fault_code_trend(t.fault_events, t.trucks)
+
+
 # Features
 
 def feature_table(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:

@@ -148,6 +148,12 @@ SELECT CAST(fault_ts AS DATE) AS fault_day, count(*) AS rows,
 FROM (SELECT fault_ts, (epoch_us(received_at) - epoch_us(fault_ts)) / 3600000000.0 AS lag
       FROM parsed WHERE fault_ts IS NOT NULL)
 GROUP BY 1"""
+FAULT_CODE_TREND_SQL = _with(PARSED) + f"""
+SELECT f.model_mjr, p.week_start, p.spn, count(*) AS trucks, sum(p.records) AS faults
+FROM (SELECT vin, CAST(date_trunc('week', fault_ts) AS DATE) AS week_start, spn, count(*) AS records
+      FROM parsed WHERE spn IN ({CODES}) AND fault_ts IS NOT NULL GROUP BY ALL) p
+LEFT JOIN (SELECT vin, min(substr(mdl_7_cd, 1, 2)) AS model_mjr FROM trucks GROUP BY vin) f ON p.vin = f.vin
+GROUP BY ALL"""
 FAULT_FILTER_FUNNEL_SQL = _with(*COHORT_CTES, PARSED, WATCHED, ANCHORED) + f"""
 , flags AS (
   SELECT cohort, vin,

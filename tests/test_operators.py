@@ -185,3 +185,31 @@ def test_preselection_windows(spark):
     from fleetrisk.operators.faults import preselect_faults
     got = sorted((r.t_diff, r.odometer_miles) for r in preselect_faults(frame(spark, "fault_events", rows), cohorts, devices).collect())
     assert got == [(-104, 1.0), (-11, 179999.0), (-1, 1.0)]
+
+
+def test_fault_code_trend_weeks_families_and_repeats(spark):
+    from fleetrisk.operators.faults import fault_code_trend
+    a, b, c = "1AAAAAAAAAAAAAAAA", "1BBBBBBBBBBBBBBBB", "1CCCCCCCCCCCCCCCC"
+    trucks = frame(spark, "trucks", [
+        {"vin": a, "mdl_7_cd": "X1ABCDE"}, {"vin": a, "mdl_7_cd": "X1ABCDE", "esn": "swap"},
+        {"vin": b, "mdl_7_cd": "Y2ABCDE"}, {"vin": b, "mdl_7_cd": None},
+    ])
+    rows = [
+        {"vin": a, "dtc_date": "2024-01-01 08:00:00", "spn": "SPN2791"},   # Monday
+        {"vin": a, "dtc_date": "2024-01-07 23:59:59", "spn": "SPN2791"},   # Sunday, same week
+        {"vin": a, "dtc_date": "2024-01-07 23:59:59", "spn": "SPN2791"},   # exact repeat, counted
+        {"vin": b, "dtc_date": "01/03/2024 10:00", "spn": "SPN2791"},
+        {"vin": b, "dtc_date": "2024-01-08", "spn": "SPN2791"},             # next week
+        {"vin": c, "dtc_date": "2024-01-02 00:00:00", "spn": "SPN637"},     # not in the truck list
+        {"vin": c, "dtc_date": "N/A", "spn": "SPN637"},                     # no week
+        {"vin": a, "dtc_date": "2024-01-02 00:00:00", "spn": "SPN9999"},    # not watched
+    ]
+    rows = [dict(r, received_at=T(2024, 1, 20)) for r in rows]
+    got = sorted((r.model_mjr or "", r.week_start, r.spn, r.trucks, r.faults)
+                 for r in fault_code_trend(frame(spark, "fault_events", rows), trucks).collect())
+    assert got == [
+        ("", D(2024, 1, 1), "SPN637", 1, 1),
+        ("X1", D(2024, 1, 1), "SPN2791", 1, 3),
+        ("Y2", D(2024, 1, 1), "SPN2791", 1, 1),
+        ("Y2", D(2024, 1, 8), "SPN2791", 1, 1),
+    ]
