@@ -94,3 +94,26 @@ def test_compaction_keeps_counts_and_upserts(spark, scratch):
     want_claims = co.failure_date_per_truck(claims).select("vin", "fail_date")
     assert rows_of([tuple(r) for r in got.select("vin", "fail_date").collect()]) == \
         rows_of([tuple(r) for r in want_claims.collect()])
+
+
+def test_unfinished_snapshot_is_ignored(spark, scratch):
+    from fleetrisk.streaming.keyed import BatchedKeyedTable
+
+    def merge(df):
+        return df.groupBy("k").agg(F.sum("n").cast("long").alias("n"))
+
+    table = BatchedKeyedTable(spark, scratch, merge, merge, "k string, n bigint")
+    assert table.read().count() == 0
+    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("b", 4), ("c", 5)]]):
+        table.write_batch(spark.createDataFrame(rows, "k string, n bigint"), i)
+    assert table.compact(min_batches=4) is False
+    # A compaction cut short: the snapshot folder exists but has no success marker.
+    broken = os.path.join(scratch, "snapshots", "upto=2")
+    spark.createDataFrame([("a", 100)], "k string, n bigint").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert table.snapshot_upto() is None
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 4), ("b", 6), ("c", 5)]
+    assert table.compact(min_batches=3) is True
+    assert table.snapshot_upto() == 2 and table.pending() == 0
+    table.write_batch(spark.createDataFrame([("a", 1)], "k string, n bigint"), 3)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 5), ("b", 6), ("c", 5)]
