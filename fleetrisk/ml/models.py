@@ -24,6 +24,7 @@ import dataclasses
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -302,6 +303,10 @@ class MemberFits:
 
     The preprocessed training rows are persisted while any member still needs
     them; persisted blocks lost with an executor are recomputed from lineage.
+    The members are independent, seeded fits over the same persisted rows, so
+    ``ensemble`` submits them from concurrent driver threads: their many small
+    per-iteration jobs then share the cluster instead of queueing one model
+    behind another, and the fitted parameters are the same as in turn.
     """
 
     def __init__(self, rows: DataFrame, mc: ModelConfig = ModelConfig(), feature_set: str = "m1"):
@@ -337,10 +342,14 @@ class MemberFits:
         return self._get(f"ann{shape}", lambda: mlp(self.pre.size, shape, self.mc).fit(self.train))
 
     def ensemble(self) -> FittedEnsemble:
-        svm, w, b, platt = self.svm()
-        scores, best, ann = self.grid()
-        nb, shift = self.nb()
-        return FittedEnsemble(self.pre, self.gbt(), svm, w, b, platt, ann, self.mc.mlp_shapes[best], nb, shift,
+        self.train.count()
+        with ThreadPoolExecutor(max_workers=4, thread_name_prefix="member-fit") as pool:
+            jobs = {name: pool.submit(getattr(self, name)) for name in ("grid", "gbt", "svm", "nb")}
+            fitted = {name: job.result() for name, job in jobs.items()}
+        svm, w, b, platt = fitted["svm"]
+        scores, best, ann = fitted["grid"]
+        nb, shift = fitted["nb"]
+        return FittedEnsemble(self.pre, fitted["gbt"], svm, w, b, platt, ann, self.mc.mlp_shapes[best], nb, shift,
                               scores)
 
     def release(self) -> None:
