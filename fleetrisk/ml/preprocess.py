@@ -92,6 +92,26 @@ def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> Da
     )
 
 
+def category_counts(df: DataFrame, cols: list[str]) -> dict[str, dict[str, int]]:
+    """Rows per non-null value of each categorical column, in one aggregate.
+
+    Only the per-value counts reach the driver: one entry per category, which
+    the one-hot vocabulary needs there anyway.
+    """
+    out: dict[str, dict[str, int]] = {c: {} for c in cols}
+    if not cols:
+        return out
+    counts = (
+        df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+        .unpivot([], cols, "feature", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    )
+    for r in counts.collect():
+        out[r["feature"]][r["value"]] = r["n"]
+    return out
+
+
 def top_value(df: DataFrame, col: str) -> str | None:
     """Most frequent non-null value, smallest in text order on ties."""
     row = (
@@ -168,9 +188,7 @@ def fit_preprocessor(rows: DataFrame, feature_set: str = "m1",
     ).first()
     means = {c: moments[f"m_{c}"] for c in numeric}
     scales = {c: (moments[f"s_{c}"] if moments[f"s_{c}"] not in (None, 0.0) else 1.0) for c in numeric}
-    modes = {c: top_value(rows, c) for c in categorical}
-    vocab = {}
-    for c in categorical:
-        vals = rows.where(F.col(c).isNotNull()).select(c).distinct().orderBy(c).collect()
-        vocab[c] = [r[0] for r in vals]
+    counts = category_counts(rows, categorical)
+    modes = {c: (min(counts[c], key=lambda v: (-counts[c][v], v)) if counts[c] else None) for c in categorical}
+    vocab = {c: sorted(counts[c]) for c in categorical}
     return Preprocessor(numeric, categorical, medians, means, scales, modes, vocab)
