@@ -12,8 +12,9 @@ Reads would otherwise grow with the number of micro-batches, so the table is
 compacted: the reduction of everything up to batch ``N`` is written once as
 ``snapshots/upto=N`` and later reads combine the newest complete snapshot with
 only the batches after it, read by path. A snapshot counts only once its
-success marker exists, so a compaction cut short leaves the table as it was. Nothing is deleted: superseded batches
-and snapshots are simply no longer read.
+success marker exists, so a compaction cut short leaves the table as it was.
+Nothing is deleted: superseded batches and snapshots are simply no longer
+read.
 """
 
 from __future__ import annotations
