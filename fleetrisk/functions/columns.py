@@ -54,11 +54,16 @@ def parse_fault_time(text: Column | str) -> Column:
 
     Surrounding blanks are ignored, the whole text must match, and impossible
     dates (month 13, day 45, year 0000) give null instead of an error. Times
-    are read as written; the session time zone must be UTC.
+    are read as written, whatever the session time zone: the lenient parse
+    only decides whether the text fits a format, and the value comes from a
+    time-zone-free parse that is evaluated only for text that fits (it would
+    raise on anything else under ANSI mode).
     """
     trimmed = F.trim(col_(text))
-    parsed = F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in FAULT_TIME_FORMATS])
-    ntz = parsed.cast("timestamp_ntz")
+    ntz = F.coalesce(*[
+        F.when(F.try_to_timestamp(trimmed, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(trimmed, F.lit(fmt)))
+        for fmt in FAULT_TIME_FORMATS
+    ])
     return F.when(F.year(ntz) >= 1, ntz)
 
 
@@ -73,7 +78,8 @@ def model_family(model_code: Column | str) -> Column:
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock time literal; passed as text so no time zone (driver's or session's) shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_literal(value: dt.date) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fleetrisk.config import RunConfig, code_columns
-from fleetrisk.functions.columns import day_offset, parse_fault_time
+from fleetrisk.functions.columns import day_offset, parse_fault_time, ts_literal
 from fleetrisk.operators import cohorts as co
 from fleetrisk.operators import evaluation as ev
 from fleetrisk.operators import features as fe
@@ -44,6 +44,21 @@ def test_parse_fault_time_formats_and_junk(spark):
     assert got == [noon, noon, noon, T(2023, 10, 1), None, None, None, None, None, None]
 
 
+def test_parse_fault_time_ignores_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in New York (clocks jump from 02:00 to 03:00).
+    texts = ["2024-03-10 02:30:00", "03/10/2024 02:30", "2024-11-03 01:30:00", "bad"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_fault_time("s")).collect()]
+        clock = df.select(ts_literal(T(2024, 3, 10, 2, 30))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [T(2024, 3, 10, 2, 30), T(2024, 3, 10, 2, 30), T(2024, 11, 3, 1, 30), None]
+    assert clock == T(2024, 3, 10, 2, 30)
+
+
 def test_young_trucks_boundary(spark):
     trucks = frame(spark, "trucks", [
         {"vin": "A", "trk_build_date": T(2023, 1, 30, 13)},
