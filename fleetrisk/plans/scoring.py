@@ -5,8 +5,10 @@ publish the alerts with fleet names as a dated table."""
 from __future__ import annotations
 
 import logging
+import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.config import DEFAULT, RunConfig
@@ -17,7 +19,7 @@ from fleetrisk.operators.features import FEATURE_COLUMNS, plan_features
 from fleetrisk.plans import jobs
 from fleetrisk.plans.outputs import exists, output_folder
 from fleetrisk.plans.training import load_ensemble
-from fleetrisk.session import run_folder
+from fleetrisk.session import list_folders, run_folder
 from fleetrisk.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -71,6 +73,9 @@ def score_and_alert(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) ->
     return spark.read.parquet(out)
 
 
+PUBLISHED_NAME = re.compile(r"fleet_risk_(\d{4})_(\d{2})_(\d{2})")
+
+
 def published_table_name(cfg: RunConfig) -> str:
     return f"fleet_risk_{cfg.run_date_suffix}"
 
@@ -97,3 +102,32 @@ def alerts_per_fleet(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -
     per_truck = published.groupBy("fleetname", "vin").agg(F.max("prob").alias("p"))
     return per_truck.groupBy("fleetname").agg(
         F.count(F.lit(1)).cast("long").alias("trucks"), F.max("p").alias("max_prob"))
+
+
+def published_risk_tables(spark: SparkSession) -> DataFrame:
+    """Rows of every completely written dated risk table in the shared folder, with its run date."""
+    root = os.path.dirname(run_folder(spark, "published", "any"))
+    paths = [os.path.join(root, n) for n in sorted(list_folders(spark, root)) if PUBLISHED_NAME.fullmatch(n)]
+    paths = [p for p in paths if exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], "vin string, fleetname string, prob double, miles int, run_date date")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"fleet_risk_(\d{4}_\d{2}_\d{2})/", 1)
+    return spark.read.parquet(*paths).select(
+        "vin", "fleetname", "prob", "miles", F.to_date(folder, "yyyy_MM_dd").alias("run_date"))
+
+
+def fleet_risk_history(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per fleet and run date, flagged trucks and their highest risk over all published tables.
+
+    This run's table is published first. A fleet appears for the run dates
+    on which it had flagged trucks; ``trucks_change`` is the change from its
+    previous such run (null for its first), so a fleet whose flagged count
+    keeps rising stands out. The window holds one row per run date of one
+    fleet.
+    """
+    publish_fleet_risk_table(spark, base, cfg)
+    per_truck = published_risk_tables(spark).groupBy("fleetname", "run_date", "vin").agg(F.max("prob").alias("p"))
+    per_run = per_truck.groupBy("fleetname", "run_date").agg(
+        F.count(F.lit(1)).cast("long").alias("trucks"), F.max("p").alias("max_prob"))
+    previous = F.lag("trucks").over(Window.partitionBy("fleetname").orderBy("run_date"))
+    return per_run.withColumn("trucks_change", F.col("trucks") - previous)
