@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.config import FAULT_TIME_FORMATS
@@ -54,19 +54,33 @@ def parse_fault_time(text: Column | str) -> Column:
 
     Surrounding blanks are ignored, the whole text must match, and impossible
     dates (month 13, day 45, year 0000) give null instead of an error. Times
-    are read as written, whatever the session time zone: the lenient parse
-    only decides whether the text fits a format, and the value comes from a
-    time-zone-free parse that is evaluated only for text that fits (it would
-    raise on anything else under ANSI mode).
+    are read as written, whatever the session time zone. In a UTC session
+    (checked when the column is built) one lenient parse per format is exact.
+    In other zones a lenient parse would shift wall times that fall in a
+    daylight-saving gap, so there it only decides whether the text fits a
+    format, and the value comes from a time-zone-free parse evaluated only for
+    text that fits (that parse would raise on anything else under ANSI mode).
     """
     trimmed = F.trim(col_(text))
-    ntz = F.coalesce(*[
-        F.when(F.try_to_timestamp(trimmed, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(trimmed, F.lit(fmt)))
-        for fmt in FAULT_TIME_FORMATS
-    ])
+    if _session_is_utc():
+        ntz = F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in FAULT_TIME_FORMATS]).cast(
+            "timestamp_ntz")
+    else:
+        ntz = F.coalesce(*[
+            F.when(F.try_to_timestamp(trimmed, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(trimmed, F.lit(fmt)))
+            for fmt in FAULT_TIME_FORMATS
+        ])
     return F.when(F.year(ntz) >= 1, ntz)
 
 
+UTC_ZONES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UTC+00:00", "GMT+00:00")
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in UTC_ZONES
+
+
 def decay_weight(t_diff: Column | str, decay: float) -> Column:
     """Weight of a fault ``t_diff`` days from the anchor: ``decay ** -t_diff``."""
     return F.pow(F.lit(decay), -col_(t_diff).cast("double"))
