@@ -9,6 +9,7 @@ for word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.pretokens import UnitCache
-from fleetrisk.llm.shards import answered, bucket_bits, exchange, pack_documents
+from fleetrisk.llm.shards import answered, bucket_bits, exchange, pack_documents, unpack
 from fleetrisk.llm.store import work_folder
 
 PHRASES_PER_AUTOMATON = 1 << 16
@@ -31,21 +32,23 @@ def _word_hashes() -> UnitCache:
     return UnitCache(lambda words: map(xxhash.xxh64_intdigest, words))
 
 
-def _phrases(texts: list[bytes], width: int, cache: UnitCache) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, document number and first word of every phrase of a shard."""
+def _words(texts: list[bytes], cache: UnitCache) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a shard's words, and how many words each document has."""
     hashes = [np.array(h, np.uint64) for h in cache.each(texts, bytes.split)]
-    sizes = np.array([len(h) for h in hashes])
-    words, starts = np.concatenate(hashes), np.cumsum(sizes) - sizes
+    return np.concatenate(hashes), np.array([len(h) for h in hashes])
+
+
+def _phrases(words: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document number and first word of every phrase of a shard."""
     n = max(len(words) - width + 1, 0)
     mixed = np.zeros(n, np.uint64)
     for k in range(width):
         mixed = mixed * MIX + words[k:k + n]
     mixed ^= mixed >> np.uint64(32)
     mixed *= MIX
-    doc = np.repeat(np.arange(len(texts)), sizes)
-    whole = doc[:n] == doc[width - 1:width - 1 + n]
-    at = np.flatnonzero(whole)
-    return mixed[at], doc[at], at - starts[doc[at]]
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.flatnonzero(doc[:n] == doc[width - 1:width - 1 + n])
+    return mixed[at], doc[at], at
 
 
 def _ids(ids: list[int | None]) -> np.ndarray:
@@ -68,25 +71,39 @@ def _later(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return owners > np.repeat(owners[first], np.diff(np.r_[first, len(keys)]))
 
 
-def _locate(texts: list[bytes], owners: np.ndarray, phrases: list[tuple[int, int, int]], width: int) -> list[np.ndarray]:
-    """For every document, which words the phrases cover.
+def _spelled(words: np.ndarray) -> tuple[str, int]:
+    """Words as a fixed number of letters each, of 64 kinds, and that number.
+
+    Automata look through the successors of a state one by one, so few kinds of
+    letters keep them fast, however many words there are.
+    """
+    _, number = np.unique(words, return_inverse=True)
+    size = int(number.max(initial=1)).bit_length() // 6 + 1
+    letters = number[:, None] >> np.arange(0, 6 * size, 6) & 63
+    return (letters + 48).astype(np.uint8).tobytes().decode("ascii"), size
+
+
+def _locate(words: np.ndarray, sizes: np.ndarray, owners: np.ndarray, starts: np.ndarray, after: np.ndarray, width: int) -> np.ndarray:
+    """Which words of a shard the phrases cover.
 
-    A phrase is given as document and word number of one occurrence, and the
-    id after which documents lose it.
+    A phrase is given by the first word of one occurrence, and the id after
+    which documents lose it.
     """
-    numbers: dict[bytes, int] = {}
-    words = [tuple(numbers.setdefault(w, len(numbers)) for w in t.split()) for t in texts]
-    covered = [np.zeros(len(w) + 1, np.int32) for w in words]
-    for at in range(0, len(phrases), PHRASES_PER_AUTOMATON):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for doc, start, after in phrases[at:at + PHRASES_PER_AUTOMATON]:
-            automaton.add_word(words[doc][start:start + width], after)
+    (text, letters), ends = _spelled(words), np.cumsum(sizes)
+    change = np.zeros(len(words) + 1, np.int32)
+    for at in range(0, len(starts), PHRASES_PER_AUTOMATON):
+        automaton = ahocorasick.Automaton()
+        for start, least in zip(starts[at:at + PHRASES_PER_AUTOMATON].tolist(), after[at:at + PHRASES_PER_AUTOMATON].tolist()):
+            automaton.add_word(text[letters * start:letters * (start + width)], least)
         automaton.make_automaton()
-        for own, marks, owner in zip(words, covered, owners.tolist()):
-            if ends := [end for end, after in automaton.iter(own) if owner > after] if len(own) >= width else []:
-                np.add.at(marks, np.array(ends) - width + 1, 1)
-                np.add.at(marks, np.array(ends) + 1, -1)
-    return [np.cumsum(m[:-1]) > 0 for m in covered]
+        for end, size, owner in zip(ends.tolist(), sizes.tolist(), owners.tolist()):
+            if size >= width:
+                own = automaton.iter(text, letters * (end - size), letters * end)
+                if found := [last // letters for last, least in own if owner > least and last % letters == letters - 1]:
+                    last = np.array(found) + 1
+                    change[last - width] += 1
+                    change[last] -= 1
+    return np.cumsum(change[:-1]) > 0
 
 
 def remove_repeated_phrases(docs: DataFrame, width: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,25 +126,25 @@ def remove_repeated_phrases(docs: DataFrame, width: int = 13, id_col: str = "doc
         return caches[0]
 
     def keys_of(ids: list, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found, doc, _ = _phrases(texts, width, hashes())
+        found, doc, _ = _phrases(*_words(texts, hashes()), width)
         return _distinct(found, _ids(ids)[doc])[:2]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, answers in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
-            owners = _ids(ids)
-            found, doc, start = _phrases(texts, width, hashes())
+        for ids, own_sizes, packed, answers in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+            texts, owners = unpack(own_sizes, packed), _ids(ids)
+            words, sizes = _words(texts, hashes())
+            found, doc, start = _phrases(words, sizes, width)
             keys, least, largest, at = _distinct(found, owners[doc])
             earlier = answered(keys, bits, answers)
             shared = earlier | (largest > least)
             after = np.where(earlier, least - (least > FIRST), least)[shared]
-            phrases = list(zip(doc[at[shared]].tolist(), start[at[shared]].tolist(), after.tolist()))
+            lost = _locate(words, sizes, owners, start[at[shared]], after, width)
             rows = []
-            for ident, text, lost in zip(ids, texts, _locate(texts, owners, phrases, width)):
-                words = text.split()
-                kept = [w for w, gone in zip(words, lost.tolist()) if not gone] if lost.any() else words
-                rows.append((ident, len(words), len(words) - len(kept), b" ".join(kept)))
+            for ident, text, gone in zip(ids, texts, np.split(lost, np.cumsum(sizes)[:-1])):
+                kept = list(compress(text.split(), ~gone)) if gone.any() else text.split()
+                rows.append((ident, len(gone), len(gone) - len(kept), b" ".join(kept)))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["id", "n_words", "n_removed", "kept"])
 
     answers = exchange(shards, bits, keys_of, _later)
-    return shards.join(answers, "shard", "left").select("ids", "texts", "answers").mapInArrow(remove, RESULT)
+    return shards.join(answers, "shard", "left").select("ids", "sizes", "packed", "answers").mapInArrow(remove, RESULT)

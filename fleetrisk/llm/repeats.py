@@ -9,6 +9,7 @@ distinct pieces show which strings repeat.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from fleetrisk.llm.shards import answered, bucket_bits, bucket_slices, exchange, pack_documents
+from fleetrisk.llm.shards import answered, bucket_bits, bucket_slices, exchange, pack_documents, unpack
 from fleetrisk.llm.store import saved, work_folder
 from fleetrisk.llm.suffixes import suffix_order
 
 PART = 32
+TEXT_PER_GROUP = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BYTE_CODES = np.random.default_rng(32).integers(1, 1 << 63, 256, np.uint64)
 
@@ -74,8 +76,8 @@ def _repeated(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(counts, first) > 1, sizes)
 
 
-def _pieces(texts: list[bytes], width: int, bits: int, answers: list[dict] | None) -> Iterator[tuple[int, list[tuple]]]:
-    """Per bucket, the distinct pieces of a shard with recurring anchors: anchor, bytes and start positions."""
+def _pieces(texts: list[bytes], width: int, bits: int, groups: int, answers: list[dict] | None) -> Iterator[tuple[int, list[tuple]]]:
+    """Per group, the distinct pieces of a shard with recurring anchors: anchor, bytes and start positions."""
     anchors, found, _ = _anchors(texts, width)
     recurring = found[answered(found, bits, answers)]
     if not len(recurring):
@@ -89,7 +91,7 @@ def _pieces(texts: list[bytes], width: int, bits: int, answers: list[dict] | Non
         pieces.setdefault((anchor, text[start:end + width]), []).append(start)
     ordered = sorted(pieces.items(), key=lambda item: item[0][0])
     keys = np.array([anchor for (anchor, _), _ in ordered], np.uint64)
-    for bucket, own in bucket_slices(keys, bits):
+    for bucket, own in bucket_slices(keys, groups):
         yield bucket, [(anchor, piece, starts) for (anchor, piece), starts in ordered[own]]
 
 
@@ -148,22 +150,23 @@ def remove_repeats(docs: DataFrame, width: int = 200, id_col: str = "doc_id", te
     folder = work_folder(docs.sparkSession, "repeats")
     shards = pack_documents(docs, f"{folder}/shards", id_col, text_col)
     size = shards.agg(F.sum("bytes")).first()[0] or 0
-    bits = bucket_bits(size / 8)
+    bits, groups = bucket_bits(size / 8), max(0, math.ceil(math.log2(max(size / TEXT_PER_GROUP, 1))))
     anchors = exchange(shards, bits, lambda ids, texts: _anchors(texts, width)[1:], _repeated)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["bucket", "shard", "anchors", "sizes", "pieces", "counts", "starts"]
-        for shard, texts, answers in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+        for shard, own_sizes, packed, answers in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+            texts = unpack(own_sizes, packed)
             rows = [(bucket, shard, np.array([a for a, _, _ in own], np.uint64).tobytes(), np.array([len(p) for _, p, _ in own], "<i8").tobytes(), b"".join(p for _, p, _ in own),
-                     np.array([len(s) for _, _, s in own], "<i8").tobytes(), np.array([x for _, _, s in own for x in s], "<i8").tobytes()) for bucket, own in _pieces(texts, width, bits, answers)]
+                     np.array([len(s) for _, _, s in own], "<i8").tobytes(), np.array([x for _, _, s in own for x in s], "<i8").tobytes()) for bucket, own in _pieces(texts, width, bits, groups, answers)]
             columns = list(zip(*rows)) or [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), *[pa.binary()] * 5))], names)
 
-    sent = shards.join(anchors, "shard").select("shard", "texts", "answers").mapInArrow(send, "bucket int, shard long, anchors binary, sizes binary, pieces binary, counts binary, starts binary")
+    sent = shards.join(anchors, "shard").select("shard", "sizes", "packed", "answers").mapInArrow(send, "bucket int, shard long, anchors binary, sizes binary, pieces binary, counts binary, starts binary")
     columns = ["shard", "anchors", "sizes", "pieces", "counts", "starts"]
     judged = sent.groupBy("bucket").applyInPandas(lambda rows: _judge(rows[columns], width, f"{folder}/queues"), "shard long, spans binary")
     spans = saved(judged.groupBy("shard").agg(F.collect_list("spans").alias("spans")), f"{folder}/spans")
-    return shards.join(spans, "shard", "left").select("ids", "texts", "spans").mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return shards.join(spans, "shard", "left").select("ids", "sizes", "packed", "spans").mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def without_repeats(docs: DataFrame, width: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,8 +188,8 @@ def without_repeats(docs: DataFrame, width: int = 200, id_col: str = "doc_id", t
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the spans out of a shard's documents."""
-    for ids, texts, spans in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
-        change = np.zeros(sum(map(len, texts)) + 1, np.int32)
+    for ids, sizes, packed, spans in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+        texts, change = unpack(sizes, packed), np.zeros(sum(sizes) + 1, np.int32)
         for starts, ends in (np.frombuffer(s, "<i8").reshape(-1, 2).T for s in spans or ()):
             np.add.at(change, starts, 1)
             np.add.at(change, ends, -1)

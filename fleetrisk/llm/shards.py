@@ -1,6 +1,6 @@
 """Documents packed in shards, and a compact exchange of keys between them.
 
-A shard is one row with about a megabyte of whole documents. To learn which of
+A shard is one row with about a megabyte of whole documents, compressed. To learn which of
 its keys (hashes of windows, say) other shards hold too, each shard sends every
 bucket of the key space one sorted array and gets back one bit per key. A key
 costs a few bytes instead of a row, and a key that many documents share is sent
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from fleetrisk.llm.store import saved
 
 SHARD_BYTES = 1 << 20
 KEYS_PER_BUCKET = 1 << 21
-SHARD = "shard long, ids array<long>, texts array<binary>, bytes long"
+SHARD = "shard long, ids array<long>, sizes array<int>, packed binary, bytes long"
 
 
 def pack_documents(docs: DataFrame, path: str, id_col: str, text_col: str) -> DataFrame:
@@ -33,8 +34,8 @@ def pack_documents(docs: DataFrame, path: str, id_col: str, text_col: str) -> Da
         ids, texts, size, number = [], [], 0, TaskContext.get().partitionId() << 32
 
         def row() -> pa.RecordBatch:
-            columns = ([number], [ids], [texts], [size])
-            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.int64())
+            columns = ([number], [ids], [[len(t) for t in texts]], [pa.compress(b"".join(texts), "zstd", asbytes=True)], [size])
+            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in SHARD.split(", ")])
 
         for batch in batches:
@@ -52,6 +53,12 @@ def pack_documents(docs: DataFrame, path: str, id_col: str, text_col: str) -> Da
     return saved(docs.select(*columns).mapInArrow(pack, SHARD), path)
 
 
+def unpack(sizes: list[int], packed: bytes) -> list[bytes]:
+    """The texts of a shard."""
+    text, ends = pa.decompress(packed, sum(sizes), "zstd", asbytes=True), [0, *accumulate(sizes)]
+    return [text[s:e] for s, e in zip(ends, ends[1:])]
+
+
 def bucket_bits(keys: float) -> int:
     """Leading key bits that name a bucket, for about `KEYS_PER_BUCKET` keys in each."""
     return max(0, math.ceil(math.log2(max(keys / KEYS_PER_BUCKET, 1))))
@@ -73,10 +80,12 @@ def exchange(shards: DataFrame, bits: int, keys_of: Callable[[list, list[bytes]]
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, ids, texts in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
-            keys, values = keys_of(ids, texts)
-            known, place = np.unique(values, return_inverse=True)
-            rows = [(b, shard, keys[s].tobytes(), place[s].astype("<u4" if len(known) > 65535 else "<u2").tobytes(), known.tobytes()) for b, s in bucket_slices(keys, bits)]
+        for shard, ids, sizes, packed in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+            keys, values = keys_of(ids, unpack(sizes, packed))
+            rows = []
+            for bucket, own in bucket_slices(keys, bits):
+                known, place = np.unique(values[own], return_inverse=True)
+                rows.append((bucket, shard, keys[own].tobytes(), place.astype("<u4" if len(known) > 65535 else "<u2").tobytes(), known.tobytes()))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 3)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "shard", "keys", "place", "known"])
@@ -92,7 +101,7 @@ def exchange(shards: DataFrame, bits: int, keys_of: Callable[[list, list[bytes]]
         parts = [np.packbits(p).tobytes() for p in np.split(found, ends[:-1])]
         return pd.DataFrame({"shard": rows["shard"], "bucket": rows["bucket"], "found": parts})
 
-    sent = shards.select("shard", "ids", "texts").mapInArrow(send, "bucket int, shard long, keys binary, place binary, known binary")
+    sent = shards.select("shard", "ids", "sizes", "packed").mapInArrow(send, "bucket int, shard long, keys binary, place binary, known binary")
     answers = sent.groupBy("bucket").applyInPandas(answer, "shard long, bucket int, found binary")
     return answers.groupBy("shard").agg(F.collect_list(F.struct("bucket", "found")).alias("answers"))
 
