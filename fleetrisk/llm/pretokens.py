@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 #: A space starts a new unit of byte-level BPE text unless white space (or a byte that may begin a non-ASCII space) follows.
 SPACED_UNIT = re.compile(rb"(?= [\x21-\x7e\xc3-\xdf\xe4-\xf4])")
 LONGEST_KEPT = 64
-MOST_KEPT = 400_000
+MOST_KEPT = 800_000
 GROUP_SIZE = 1 << 20
 
 

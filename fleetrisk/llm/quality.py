@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from fleetrisk.llm.store import saved, work_folder
+
 #: Character classes by the first letters of their Unicode categories.
 CLASSES = ("Ll", "Lu", "L", "M", "N", "P", "S", "Z", "C")
 SYMBOLS = b"#*$%&|<>"
@@ -122,6 +124,7 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str, rules: Qu
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.col(text_col).cast("binary"))
     totals = texts.mapInArrow(count, "lang string, kind int, word binary, n long").groupBy("lang", "kind", "word").agg(F.sum("n").alias("n"))
+    totals = saved(totals, f"{work_folder(docs.sparkSession, 'quality')}/counts")
     best = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "word")
     sizes = totals.groupBy("lang", "kind").agg(F.sum("n").alias("all"))
     large = sizes.where((F.col("kind") == 0) & (F.col("all") >= rules.min_reference_words)).select("lang")

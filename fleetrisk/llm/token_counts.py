@@ -53,6 +53,7 @@ class TokenCounter:
 
 
 _COUNTERS: dict[str, TokenCounter] = {}
+_CACHES: dict[str, UnitCache] = {}
 
 
 def _counter(path: str) -> TokenCounter:
@@ -96,12 +97,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_col: str
     other columns are ignored.
     """
     known = docs.sparkSession.sparkContext.broadcast(frequent_units(docs, text_col, tokenizer, table_size))
-    caches: dict[str, UnitCache] = {}
 
     @arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
         counter = _counter(tokenizer)
-        cache = caches.setdefault("lengths", UnitCache(counter.lengths, known.value))
+        cache = _CACHES.setdefault(tokenizer, UnitCache(counter.lengths))
+        cache.known = known.value
         return pa.array([sum(found) for found in cache.each(texts.to_pylist(), counter.split)], pa.int64())
 
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")

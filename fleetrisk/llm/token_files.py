@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,18 @@ FRAME_IDS = 1 << 22
 MANIFEST = "path string, frame int, offset long, size long, first_id long, n_docs long, n_tokens long"
 
 
+_ENCODERS: dict[str, tuple[TokenCounter, UnitCache]] = {}
+
+
+def _encoder(path: str) -> tuple[TokenCounter, UnitCache]:
+    """One tokenizer and one cache of packed ids per worker process."""
+    if path not in _ENCODERS:
+        counter = TokenCounter(path)
+        encode = lambda units: (array("I", e.ids).tobytes() for e in counter.model.encode_batch([u.decode() for u in units], add_special_tokens=False))
+        _ENCODERS[path] = counter, UnitCache(encode)
+    return _ENCODERS[path]
+
+
 def _frame(ids: list[int | None], tokens: list[bytes]) -> bytes:
     table = np.array([(i is None, i or 0, len(t) // 4) for i, t in zip(ids, tokens)], "<i8").T
     packed = zlib.compress(table.tobytes())
@@ -57,8 +70,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer)
-        cache = UnitCache(lambda units: [np.array(e.ids, "<u4").tobytes() for e in counter.model.encode_batch([u.decode() for u in units], add_special_tokens=False)])
+        counter, cache = _encoder(tokenizer)
         end, rows = np.array([end_id], "<u4").tobytes(), []
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
