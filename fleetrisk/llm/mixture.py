@@ -93,7 +93,8 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], id_col: str = "doc_i
     shares = saved(shares.select(*names, "docs", epochs.alias("epochs"), (F.col("given") - epochs * F.col("tokens")).alias("rest")), f"{folder}/shares")
     cuts = saved(shares.join(_last_places(sizes, shares, names, seed), names, "left").select(*names, "epochs", "cut"), f"{folder}/cuts")
 
-    drawn = docs.withColumns(keyed | {"mix_tokens": size}).where("mix_tokens > 0").join(cuts, names)
+    counted = F.col(text_col).rlike(r"[^\x20\x09-\x0D]") if tokens is None else size > 0
+    drawn = docs.where(counted).withColumns(keyed).join(cuts, names)
     times = F.col("epochs") + F.when(_place(seed, F.col(id_col)) <= F.col("cut"), 1).otherwise(0)
     drawn = drawn.withColumn("mix_times", times.cast("int")).where("mix_times > 0")
     kept = [c for c in docs.columns if c != into]

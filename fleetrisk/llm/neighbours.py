@@ -31,7 +31,7 @@ class PartitionRules:
     of ``block_rows`` vectors, so a crowded part is spread over tasks.
     """
 
-    sample: int = 8192
+    sample: int = 4096
     part_rows: int = 4096
     max_parts: int = 256
     links: int = 10
