@@ -52,7 +52,7 @@ def whole_number(value: Column | str) -> Column:
 def parse_fault_time(text: Column | str) -> Column:
     """Fault time from text, tried against each known format in turn.
 
-    Surrounding blanks are ignored, the whole text must match, and impossible
+    Surrounding white space is ignored, the whole text must match, and impossible
     dates (month 13, day 45, year 0000) give null instead of an error. Times
     are read as written, whatever the session time zone. In a UTC session
     (checked when the column is built) one lenient parse per format is exact.
@@ -61,7 +61,7 @@ def parse_fault_time(text: Column | str) -> Column:
     format, and the value comes from a time-zone-free parse evaluated only for
     text that fits (that parse would raise on anything else under ANSI mode).
     """
-    trimmed = F.trim(col_(text))
+    trimmed = F.btrim(col_(text), F.lit(" \t\n\x0b\f\r"))
     if _session_is_utc():
         ntz = F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in FAULT_TIME_FORMATS]).cast(
             "timestamp_ntz")

@@ -279,11 +279,10 @@ def sized_for_fitting(train: DataFrame, rows_per_partition: int = 50_000) -> Dat
 
     Iterative fits run one small job per iteration; tasks over near-empty
     partitions cost more in scheduling than they compute. The partition count
-    grows with the rows, up to the cluster's parallelism.
+    grows with the rows.
     """
     n = train.count()
-    cap = max(1, train.sparkSession.sparkContext.defaultParallelism)
-    parts = max(1, min(cap, -(-n // rows_per_partition)))
+    parts = max(1, -(-n // rows_per_partition))
     return train.repartition(parts).persist()
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from fleetrisk.config import (
     code_columns,
 )
 from fleetrisk.functions.columns import day_offset, decay_weight, midnight, model_family
-from fleetrisk.operators.cohorts import assign_cohorts
+from fleetrisk.operators.cohorts import FAILED, assign_cohorts
 from fleetrisk.operators.faults import preselect_faults
 from fleetrisk.operators.telemetry import daily_telemetry
 from fleetrisk.sources.tables import Tables
@@ -132,29 +133,43 @@ class FeaturePlan:
     """The lazily planned stages of feature building, shared by several jobs."""
 
     cohorts: DataFrame
-    telemetry: DataFrame
     days: DataFrame
     preselected: DataFrame
     counts: DataFrame
     features: DataFrame
 
 
+def _pruned_days(tables: Tables, cohorts: DataFrame, cfg: RunConfig) -> DataFrame:
+    """`feature_days` with each cohort's telemetry cut to its own days before it is aggregated.
+
+    Trucks without a claim share one anchor, so their scans cover about two
+    weeks. Older days are scanned for failed trucks alone.
+    """
+    parts = []
+    for failed in (False, True):
+        own = cohorts.where((F.col("cohort") == FAILED) == F.lit(failed))
+        bounds = anchor_day_bounds(own, cfg)
+        if bounds is None:
+            continue
+        sources = [tables.backpressure_bins, tables.engine_cells, tables.daily_usage]
+        if failed:
+            sources = [s.join(own.select("vin"), on="vin", how="left_semi") for s in sources]
+        parts.append(feature_days(daily_telemetry(*sources, bounds[0], cfg, bounds[1]), own, cfg))
+    if not parts:
+        nothing = daily_telemetry(tables.backpressure_bins, tables.engine_cells, tables.daily_usage, cfg.day_min, cfg, cfg.day_min)
+        return feature_days(nothing, cohorts, cfg)
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def plan_features(tables: Tables, cfg: RunConfig = DEFAULT, prune_days: bool = True) -> FeaturePlan:
     """Plan the feature table for every cohort at once.
 
-    With ``prune_days`` the telemetry scans get literal day bounds derived from
-    the anchors; the result is the same either way.
+    With ``prune_days`` only telemetry that can be in a truck's window is
+    aggregated; the result is the same either way.
     """
     cohorts = assign_cohorts(tables.trucks, tables.warranty_claims, cfg)
-    day_min, day_max = cfg.day_min, None
-    if prune_days:
-        bounds = anchor_day_bounds(cohorts, cfg)
-        if bounds is not None:
-            day_min, day_max = bounds
-    telemetry = daily_telemetry(
-        tables.backpressure_bins, tables.engine_cells, tables.daily_usage, day_min, cfg, day_max
-    )
-    days = feature_days(telemetry, cohorts, cfg)
+    days = _pruned_days(tables, cohorts, cfg) if prune_days else feature_days(
+        daily_telemetry(tables.backpressure_bins, tables.engine_cells, tables.daily_usage, cfg.day_min, cfg), cohorts, cfg)
     preselected = preselect_faults(tables.fault_events, cohorts, tables.telematics_devices, cfg)
     counts = decayed_fault_counts(days, preselected, cfg)
     features = (
@@ -162,4 +177,4 @@ def plan_features(tables: Tables, cfg: RunConfig = DEFAULT, prune_days: bool = T
         .join(truck_attributes(tables.trucks), on="vin", how="inner")
         .select(*FEATURE_COLUMNS)
     )
-    return FeaturePlan(cohorts, telemetry, days, preselected, counts, features)
+    return FeaturePlan(cohorts, days, preselected, counts, features)

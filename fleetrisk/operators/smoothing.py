@@ -1,16 +1,12 @@
 """Smoothing daily failure probabilities per truck, and turning them into alerts.
 
 All windows are per truck, ordered by day, and count rows rather than
-calendar days. The exponentially weighted mean folds over a bounded frame of
-the most recent rows: with weights ``(1 - alpha) ** k`` the rows beyond the
-frame weigh less than 2**-56 of the total, below double precision, so the
-result equals the unbounded mean while each row's work stays bounded.
+calendar days. The exponentially weighted mean folds over a truck's whole
+history, since old scores still count where later ones are missing.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +28,6 @@ def round_half_even(c: Column | str) -> Column:
     return F.bround(F.col(c) if isinstance(c, str) else c, 0).cast("int")
 
 
-def ewma_frame_rows(span: int) -> int:
-    """Rows after which older weights fall below double precision."""
-    beta = 1.0 - 2.0 / (span + 1.0)
-    if beta <= 0.0:
-        return 1
-    return int(math.ceil(math.log(2.0 ** -56) / math.log(beta))) + 1
-
-
 def ewma(df: DataFrame, value: str = "prob", span: int = 7, key: str = "vin",
          order: list[str] | None = None, out: str = "ewma") -> DataFrame:
     """Adjusted exponentially weighted mean with ``alpha = 2 / (span + 1)``.
@@ -48,8 +36,7 @@ def ewma(df: DataFrame, value: str = "prob", span: int = 7, key: str = "vin",
     A null value adds no weight but still ages the earlier ones.
     """
     beta = 1.0 - 2.0 / (span + 1.0)
-    frame = ewma_frame_rows(span)
-    w = Window.partitionBy(key).orderBy(*_order(order or ["day"])).rowsBetween(-(frame - 1), 0)
+    w = Window.partitionBy(key).orderBy(*_order(order or ["day"])).rowsBetween(Window.unboundedPreceding, 0)
     history = F.collect_list(F.struct(F.col(value).cast("double").alias("x"))).over(w)
     folded = F.aggregate(
         history,

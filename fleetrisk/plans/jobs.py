@@ -17,7 +17,8 @@ from fleetrisk.operators import quality as qu
 from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators import standins as st
 from fleetrisk.operators import evaluation as ev
-from fleetrisk.sources.tables import Tables
+from fleetrisk.plans.outputs import output_folder
+from fleetrisk.sources.tables import Tables, table_path
 
 
 def _cohorts(t: Tables, cfg: RunConfig) -> DataFrame:
@@ -99,8 +100,15 @@ def daily_telemetry(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) ->
 # Faults
 
 def parse_fault_times(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Every fault row with its parsed time (null when unreadable)."""
-    return fa.parse_fault_times(Tables(spark, base).fault_events)
+    """Every fault row with its parsed time; those whose time is unreadable also go to the quarantine table."""
+    parsed = fa.parse_fault_times(Tables(spark, base).fault_events)
+    parsed.where(F.col("fault_ts").isNull()).write.mode("overwrite").parquet(quarantine_folder(spark, base, cfg))
+    return parsed
+
+
+def quarantine_folder(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> str:
+    """Where `parse_fault_times` writes fault rows without a readable time."""
+    return output_folder(spark, "unreadable_faults", base, cfg, [table_path(base, "fault_events")])
 
 
 def watched_fault_events(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:

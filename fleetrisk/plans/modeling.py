@@ -17,6 +17,7 @@ from fleetrisk.ml.preprocess import approx_medians
 from fleetrisk.operators import sampling as sa
 from fleetrisk.operators.cohorts import SCORING
 from fleetrisk.operators.features import FEATURE_COLUMNS, plan_features
+from fleetrisk.plans.outputs import run_id
 from fleetrisk.sources.tables import Tables
 
 _FITS: dict[tuple, mo.MemberFits] = {}
@@ -25,7 +26,7 @@ _FEATURES: dict[tuple, DataFrame] = {}
 
 def _features(spark: SparkSession, base: str, cfg: RunConfig) -> DataFrame:
     """The feature table, persisted once per session and input folder."""
-    key = (spark.sparkContext.applicationId, base, cfg)
+    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg))
     if key not in _FEATURES:
         _FEATURES[key] = plan_features(Tables(spark, base), cfg).features.persist()
     return _FEATURES[key]
@@ -42,7 +43,7 @@ def scoring_rows(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> Da
 
 def member_fits(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT,
                 mc: mo.ModelConfig = mo.ModelConfig()) -> mo.MemberFits:
-    key = (spark.sparkContext.applicationId, base, cfg, mc)
+    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg), mc)
     if key not in _FITS:
         _FITS[key] = mo.MemberFits(training_rows(spark, base, cfg).persist(), mc)
     return _FITS[key]

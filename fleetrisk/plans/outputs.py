@@ -10,16 +10,32 @@ from pyspark.sql import SparkSession
 from fleetrisk import __version__
 from fleetrisk.config import RunConfig
 from fleetrisk.session import run_folder
+from fleetrisk.sources.tables import SCHEMAS, table_path
 
 
-def run_id(base: str, cfg: RunConfig) -> str:
-    """Run date, input folder and library version: outputs of another version are never reused."""
-    digest = hashlib.sha1(f"{base.rstrip('/')}|{__version__}|{cfg!r}".encode()).hexdigest()[:10]
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and modification times of the files at ``paths``; missing ones count as absent."""
+    conf, hadoop = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = []
+    for path in map(hadoop.Path, paths):
+        files = path.getFileSystem(conf)
+        statuses = files.listStatus(path) if files.exists(path) else []
+        found += sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in statuses)
+    return hashlib.sha1(repr(found).encode()).hexdigest()
+
+
+def run_id(spark: SparkSession, base: str, cfg: RunConfig, inputs: list[str] | None = None) -> str:
+    """Run date, settings, library version and state of the inputs (all tables by default).
+
+    Results saved from other data, settings or versions are therefore never reused.
+    """
+    state = input_fingerprint(spark, [table_path(base, t) for t in SCHEMAS] if inputs is None else inputs)
+    digest = hashlib.sha1(f"{base.rstrip('/')}|{__version__}|{cfg!r}|{state}".encode()).hexdigest()[:10]
     return f"{cfg.run_date_suffix}-{digest}"
 
 
-def output_folder(spark: SparkSession, job: str, base: str, cfg: RunConfig) -> str:
-    return run_folder(spark, job, run_id(base, cfg))
+def output_folder(spark: SparkSession, job: str, base: str, cfg: RunConfig, inputs: list[str] | None = None) -> str:
+    return run_folder(spark, job, run_id(spark, base, cfg, inputs))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -33,11 +33,13 @@ def shard_scoring_trucks(spark: SparkSession, base: str, cfg: RunConfig = DEFAUL
 
 def prepare_scoring_features(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Write the scoring cohort's feature rows, one folder per shard, replacing any earlier run."""
-    features = plan_features(Tables(spark, base), cfg).features
-    shards = sa.shard_trucks(features, cfg.shard_size, cfg.sample_seed + 2)
-    rows = features.where(F.col("cohort") == SCORING).join(shards, on="vin", how="inner")
+    built = output_folder(spark, "unsharded_features", base, cfg)
+    plan_features(Tables(spark, base), cfg).features.where(F.col("cohort") == SCORING).write.mode("overwrite").parquet(built)
+    features = spark.read.parquet(built)
+    rows = features.join(sa.shard_trucks(features, cfg.shard_size, cfg.sample_seed + 2), on="vin", how="inner")
     out = output_folder(spark, "scoring_features", base, cfg)
-    rows.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(out)
+    whole = rows.repartition("shard").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    whole.partitionBy("shard").parquet(out)
     written = spark.read.parquet(out).select(*FEATURE_COLUMNS, F.col("shard").cast("int"))
     for r in written.groupBy("shard").count().orderBy("shard").collect():
         log.info("scoring features: shard %d has %d rows", r["shard"], r["count"])
@@ -86,10 +88,21 @@ def publish_fleet_risk_table(spark: SparkSession, base: str, cfg: RunConfig = DE
     A same-day table is dropped and replaced; other dates' tables stay. An
     alert without a sale is dropped, one with k sales appears k times.
     """
-    alerts = jobs.risk_alerts(spark, base, cfg)
+    return _publish(spark, jobs.risk_alerts(spark, base, cfg), base, published_table_name(cfg))
+
+
+def publish_model_alerts(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Join the trained model's alerts to fleet sales and publish them as ``model_alerts_<run date>``.
+
+    Same-day tables, alerts without a sale and repeated sales are treated as in
+    `publish_fleet_risk_table`.
+    """
+    return _publish(spark, score_and_alert(spark, base, cfg), base, f"model_alerts_{cfg.run_date_suffix}")
+
+
+def _publish(spark: SparkSession, alerts: DataFrame, base: str, name: str) -> DataFrame:
     fleets = Tables(spark, base).fleet_owners.select("vin", "fleetname")
     report = alerts.join(fleets, on="vin", how="inner").select("vin", "fleetname", "prob", "miles")
-    name = published_table_name(cfg)
     path = run_folder(spark, "published", name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     report.write.mode("overwrite").option("path", path).saveAsTable(name)

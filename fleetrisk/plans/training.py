@@ -20,7 +20,7 @@ from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators.cohorts import HEALTHY, cap_cohort, cohort_members
 from fleetrisk.operators.evaluation import per_class_report
 from fleetrisk.operators.features import plan_features
-from fleetrisk.plans.outputs import exists, output_folder
+from fleetrisk.plans.outputs import exists, output_folder, run_id
 from fleetrisk.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def class_balance(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> D
 def trained_ensemble(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT,
                      mc: mo.ModelConfig = mo.ModelConfig()) -> tuple[mo.FittedEnsemble, DataFrame]:
     """The ensemble fitted on the fit rows, and the persisted split rows; saved for scoring."""
-    key = (spark.sparkContext.applicationId, base, cfg, mc)
+    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg), mc)
     if key not in _ENSEMBLES:
         split = train_valid_split(spark, base, cfg).persist()
         for r in sa.class_balance(split).where(F.col("split") != "all").collect():
@@ -94,7 +94,7 @@ def trained_ensemble(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT,
 
 def load_ensemble(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> mo.FittedEnsemble:
     """The saved ensemble of this run, trained first if absent."""
-    key = (spark.sparkContext.applicationId, base, cfg, mo.ModelConfig())
+    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg), mo.ModelConfig())
     if key in _ENSEMBLES:
         return _ENSEMBLES[key][0]
     path = output_folder(spark, "model", base, cfg)

@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetrisk.config import WATCHED_CODES
 from fleetrisk.operators.faults import parse_fault_times
@@ -29,6 +30,8 @@ from fleetrisk.sources.tables import SCHEMAS
 from fleetrisk.streaming.keyed import BatchedKeyedTable
 
 COMPACT_AFTER_BATCHES = 16
+FILES_PER_BATCH = 200
+TASKS_PER_DAY = 4
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -51,14 +54,15 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def ingest_faults(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_faults(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream ``source`` into ``out/clean`` (by fault_day) and ``out/quarantine``; return the clean table.
 
     Every input row lands exactly once in one of the two tables, repeats kept.
     """
     parsed = parse_fault_times(read_fault_stream(spark, source, max_files_per_trigger)).withColumn(
         "fault_day", F.to_date("fault_ts"))
-    clean = parsed.where(F.col("fault_ts").isNotNull())
+    salt = F.pmod(F.xxhash64("vin"), F.lit(TASKS_PER_DAY))
+    clean = parsed.where(F.col("fault_ts").isNotNull()).repartition("fault_day", salt)
     quarantine = parsed.where(F.col("fault_ts").isNull()).drop("fault_day")
     _run(clean.writeStream.format("parquet").partitionBy("fault_day")
          .option("path", os.path.join(out, "clean"))
@@ -69,15 +73,16 @@ def ingest_faults(spark: SparkSession, source: str, out: str, max_files_per_trig
     return clean_faults(spark, out)
 
 
-CLEAN_COLUMNS = [f.name for f in SCHEMAS["fault_events"].fields] + ["fault_ts", "fault_day"]
+PARSED_SCHEMA = T.StructType([*SCHEMAS["fault_events"].fields, T.StructField("fault_ts", T.TimestampNTZType())])
+CLEAN_SCHEMA = T.StructType([*PARSED_SCHEMA.fields, T.StructField("fault_day", T.DateType())])
 
 
 def clean_faults(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "clean")).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(os.path.join(out, "clean")).select(*CLEAN_SCHEMA.names)
 
 
 def quarantined_faults(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "quarantine"))
+    return spark.read.schema(PARSED_SCHEMA).parquet(os.path.join(out, "quarantine"))
 
 
 def _partial_counts(batch: DataFrame) -> DataFrame:
