@@ -72,15 +72,15 @@ def _later(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _spelled(words: np.ndarray) -> tuple[str, int]:
-    """Words as a fixed number of letters each, of 64 kinds, and that number.
+    """Words as a fixed number of letters each, of 256 kinds, and that number.
 
     Automata look through the successors of a state one by one, so few kinds of
     letters keep them fast, however many words there are.
     """
     _, number = np.unique(words, return_inverse=True)
-    size = int(number.max(initial=1)).bit_length() // 6 + 1
-    letters = number[:, None] >> np.arange(0, 6 * size, 6) & 63
-    return (letters + 48).astype(np.uint8).tobytes().decode("ascii"), size
+    size = -(-int(number.max(initial=1)).bit_length() // 8)
+    letters = number[:, None] >> np.arange(0, 8 * size, 8) & 255
+    return letters.astype(np.uint8).tobytes().decode("latin-1"), size
 
 
 def _locate(words: np.ndarray, sizes: np.ndarray, owners: np.ndarray, starts: np.ndarray, after: np.ndarray, width: int) -> np.ndarray:
