@@ -115,6 +115,19 @@ def _runs(marks: np.ndarray) -> np.ndarray:
     return np.stack((np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)), 1)
 
 
+def _by_anchor(keys: list[tuple[int, bytes]]) -> Iterator[list[tuple[int, bytes]]]:
+    """Pieces in parts of about `TEXT_PER_GROUP` bytes that share no anchor, and so no string."""
+    part, size = [], 0
+    for key in sorted(keys, key=lambda k: k[0]):
+        if size >= TEXT_PER_GROUP and key[0] != part[-1][0]:
+            yield part
+            part, size = [], 0
+        part.append(key)
+        size += len(key[1])
+    if part:
+        yield part
+
+
 def _judge(rows: pd.DataFrame, width: int, folder: str) -> pd.DataFrame:
     """Spans to remove per shard, from all pieces of one bucket."""
     seen: dict[tuple[int, bytes], list] = {}
@@ -127,7 +140,7 @@ def _judge(rows: pd.DataFrame, width: int, folder: str) -> pd.DataFrame:
     # Copies of the only piece with an anchor repeat as a whole; all others are sorted.
     whole = {key for key, places in seen.items() if len(places) > 1}
     mixed = [key for key in seen if key not in whole or kinds[key[0]] > 1]
-    found = dict(zip(mixed, repeated_strings([piece for _, piece in mixed], width, folder))) if mixed else {}
+    found = {key: marks for part in _by_anchor(mixed) for key, marks in zip(part, repeated_strings([piece for _, piece in part], width, folder))}
     spans: dict[int, list] = {}
     for key, places in seen.items():
         runs = [(0, len(key[1]))] if key in whole else [(s, e + width - 1) for s, e in _runs(found[key]).tolist()]

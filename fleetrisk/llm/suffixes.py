@@ -131,7 +131,11 @@ def suffix_order(text: np.ndarray, depth: int, folder: str | None = None) -> np.
         is_seed[seeds] = True
         order = order[is_seed[order]]
         powers = np.cumprod(np.full(len(text), MIX))
-        sums = np.r_[np.uint64(0), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * MIX * powers)]
+        sums = np.zeros(len(text) + 1, np.uint64)
+        sums[1:] = text
+        sums[1:] += np.uint64(1)
+        sums[1:] *= powers
+        np.cumsum(sums, out=sums)
         ends = np.r_[seeds[1:] + 1, len(text)]
         place = (np.cumsum(is_seed) - 1)[order]
         content = (sums[ends[place]] - sums[order]) * powers[len(text) - 1 - order]
@@ -144,4 +148,5 @@ def suffix_order(text: np.ndarray, depth: int, folder: str | None = None) -> np.
             names = _ranked(names, np.r_[names[span:], np.zeros(min(span, len(names)), np.int64)])
             span *= 2
         seeds = seeds[np.argsort(names, kind="stable")]
+        del order, is_seed, powers, sums, place, content, length, new, names
     return _induce(text, rising, seeds, folder)
