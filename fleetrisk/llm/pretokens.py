@@ -47,7 +47,7 @@ class UnitCache(dict):
 
     def each(self, texts: Iterable, split: Callable[..., list]) -> Iterator[list]:
         """For every text, what its units become, in order; new units are encoded once for about a megabyte of text."""
-        for group in _grouped(texts):
+        for group in grouped(texts):
             units = [split(text) for text in group]
             try:
                 found = [list(map(self.__getitem__, own)) for own in units]
@@ -58,13 +58,13 @@ class UnitCache(dict):
             yield from found
 
 
-def _grouped(texts: Iterable) -> Iterator[list]:
-    """Runs of texts that together hold about `GROUP_SIZE` characters or bytes."""
+def grouped(texts: Iterable, limit: int = GROUP_SIZE) -> Iterator[list]:
+    """Runs of texts that together hold about ``limit`` characters or bytes; the last may be empty."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size >= GROUP_SIZE:
+        if size >= limit:
             yield group
             group, size = [], 0
     yield group

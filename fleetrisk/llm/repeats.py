@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from fleetrisk.llm.pretokens import grouped
 from fleetrisk.llm.shards import answered, bucket_bits, bucket_slices, exchange, pack_documents, unpack
 from fleetrisk.llm.store import saved, work_folder
 from fleetrisk.llm.suffixes import suffix_order
 
 PART = 32
+BLOCK = 1 << 18
 TEXT_PER_GROUP = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BYTE_CODES = np.random.default_rng(32).integers(1, 1 << 63, 256, np.uint64)
@@ -52,22 +54,30 @@ def _extreme(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(values[:len(values) - (width - size)], values[width - size:]) if width > size else values
 
 
-def _anchors(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor of every string of a shard (0 where a document ends before it does), and the distinct anchors with 2 for those found twice, else 1."""
+def _block_anchors(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the string at every byte (0 where a document ends before it does), and every part that is one."""
     text = np.frombuffer(b"".join(texts), np.uint8)
+    anchors = np.zeros(len(text), np.uint64)
     if len(text) < width:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return anchors, anchors[:0]
     parts = window_hashes(text, PART) | np.uint64(1)
     span = width - PART + 1
-    anchors = _extreme(parts, span, np.minimum)
-    ends = np.cumsum([len(t) for t in texts])
-    for end in ends[:-1].tolist():
+    anchors[:len(text) - width + 1] = _extreme(parts, span, np.minimum)
+    for end in np.cumsum([len(t) for t in texts]).tolist():
         anchors[max(end - width + 1, 0):end] = 0
     # A part is an anchor if it is the smallest in any string that holds it.
-    padded = np.concatenate((np.zeros(span - 1, np.uint64), anchors, np.zeros(span - 1, np.uint64)))
-    chosen = parts[_extreme(padded, span, np.maximum) == parts]
-    found, count = np.unique(chosen, return_counts=True)
-    return anchors, found, np.minimum(count, 2)
+    padded = np.concatenate((np.zeros(span - 1, np.uint64), anchors[:len(parts)]))
+    return anchors, parts[_extreme(padded, span, np.maximum) == parts]
+
+
+def _anchors(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor of the string at every byte of a shard, and the distinct anchors with 2 for those found twice, else 1.
+
+    Documents are taken in blocks whose arrays stay small: a worker keeps such memory, but gives back and clears larger arrays at every step.
+    """
+    anchors, chosen = zip(*(_block_anchors(block, width) for block in grouped(texts, BLOCK)))
+    found, count = np.unique(np.concatenate(chosen), return_counts=True)
+    return np.concatenate(anchors), found, np.minimum(count, 2)
 
 
 def _repeated(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -116,10 +126,10 @@ def _runs(marks: np.ndarray) -> np.ndarray:
 
 
 def _by_anchor(keys: list[tuple[int, bytes]]) -> Iterator[list[tuple[int, bytes]]]:
-    """Pieces in parts of about `TEXT_PER_GROUP` bytes that share no anchor, and so no string."""
+    """Pieces in parts of about `BLOCK` bytes that share no anchor, and so no string."""
     part, size = [], 0
     for key in sorted(keys, key=lambda k: k[0]):
-        if size >= TEXT_PER_GROUP and key[0] != part[-1][0]:
+        if size >= BLOCK and key[0] != part[-1][0]:
             yield part
             part, size = [], 0
         part.append(key)
