@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 #: A space starts a new unit of byte-level BPE text unless white space (or a byte that may begin a non-ASCII space) follows.
 SPACED_UNIT = re.compile(rb"(?= [\x21-\x7e\xc3-\xdf\xe4-\xf4])")
+ODD_SPACE = re.compile(rb" (?![\x21-\x7e\xc3-\xdf\xe4-\xf4])")
 LONGEST_KEPT = 64
 MOST_KEPT = 800_000
 GROUP_SIZE = 1 << 20
@@ -18,7 +19,9 @@ GROUP_SIZE = 1 << 20
 
 def spaced_units(text: bytes) -> list[bytes]:
     """Units of a text for tokenizers that keep white space as a word's first character."""
-    return SPACED_UNIT.split(text)
+    if ODD_SPACE.search(text):
+        return SPACED_UNIT.split(text)
+    return text.replace(b" ", b"\xff ").split(b"\xff")  # a byte that UTF-8 never holds
 
 
 class UnitCache(dict):

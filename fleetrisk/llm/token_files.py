@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetrisk.llm.idcoder import HEADER, decode_block, encode_block
 from fleetrisk.llm.pretokens import UnitCache
@@ -27,9 +28,43 @@ from fleetrisk.llm.token_counts import TokenCounter
 MAGIC = b"TIDS"
 FRAME = struct.Struct("<4sII")
 FRAME_IDS = 1 << 22
+WORDS_AT_ONCE = 1 << 10
 MANIFEST = "path string, frame int, offset long, size long, first_id long, n_docs long, n_tokens long"
 
 
+class UnitEncoder:
+    """Packed token ids of units of text.
+
+    Single words are encoded as lines of one text, since a call for each costs
+    more than the encoding. If the tokenizer does not give every line break its
+    own id, they are encoded one by one like all other units.
+    """
+
+    def __init__(self, model: Tokenizer):
+        self.model = model
+        self.line_break = model.encode("\n", add_special_tokens=False).ids
+
+    def __call__(self, units: list[bytes]) -> Iterator[bytes]:
+        texts = [u.decode() for u in units]
+        words = [t for t in texts if t.split() == [t.removeprefix(" ")]]
+        made = {}
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            made.update(zip(words[at:at + WORDS_AT_ONCE], self._lines(words[at:at + WORDS_AT_ONCE])))
+        others = [t for t in texts if t not in made]
+        made.update(zip(others, self._each(others)))
+        return map(made.__getitem__, texts)
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _lines(self, words: list[str]) -> list[bytes]:
+        packed, = self._each(["\n".join(words)])
+        breaks = 4 * np.flatnonzero(np.frombuffer(packed, np.uint32) == self.line_break[0])
+        if len(self.line_break) > 1 or len(breaks) != len(words) - 1:
+            return self._each(words)
+        return [packed[start:end] for start, end in zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(packed)])]
+
+
 _ENCODERS: dict[str, tuple[TokenCounter, UnitCache]] = {}
 
 
@@ -37,8 +72,7 @@ def _encoder(path: str) -> tuple[TokenCounter, UnitCache]:
     """One tokenizer and one cache of packed ids per worker process."""
     if path not in _ENCODERS:
         counter = TokenCounter(path)
-        encode = lambda units: (array("I", e.ids).tobytes() for e in counter.model.encode_batch([u.decode() for u in units], add_special_tokens=False))
-        _ENCODERS[path] = counter, UnitCache(encode)
+        _ENCODERS[path] = counter, UnitCache(UnitEncoder(counter.model))
     return _ENCODERS[path]
 
 
