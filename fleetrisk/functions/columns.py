@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetrisk.config import FAULT_TIME_FORMATS
 
 MICROS_PER_DAY = 86_400_000_000
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def col_(c: Column | str) -> Column:
@@ -61,7 +62,7 @@ def parse_fault_time(text: Column | str) -> Column:
     format, and the value comes from a time-zone-free parse evaluated only for
     text that fits (that parse would raise on anything else under ANSI mode).
     """
-    trimmed = F.btrim(col_(text), F.lit(" \t\n\x0b\f\r"))
+    trimmed = F.btrim(col_(text), F.lit(WHITE_SPACE))
     if _session_is_utc():
         ntz = F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in FAULT_TIME_FORMATS]).cast(
             "timestamp_ntz")

@@ -9,11 +9,13 @@ plan instead of looping over key lists on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.config import DEFAULT, VALVE_FAILURE_MODES, RunConfig
-from fleetrisk.functions.columns import day_offset, ts_literal
+from fleetrisk.functions.columns import WHITE_SPACE, day_offset, ts_literal
 from fleetrisk.operators.ranking import random_position
 
 FAILED, HEALTHY, SCORING = "failed", "healthy", "scoring"
@@ -89,3 +91,68 @@ def cap_cohort(members: DataFrame, n: int, seed: int) -> DataFrame:
         .where(F.col("position") < n)
         .select("vin")
     )
+
+
+def _plain_vin(vin: Column) -> Column:
+    return F.translate(F.btrim(vin, F.lit(WHITE_SPACE)), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def unmatched_claims(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Qualifying claims whose VIN cell names no listed truck as written, with the truck it likely means.
+
+    That is the only truck whose VIN equals the cell apart from case and
+    surrounding white space, and its cohort; both are null if there is none or
+    more than one.
+    """
+    listed = trucks.select("vin").where(F.col("vin").isNotNull()).distinct()
+    likely = (
+        listed.groupBy(_plain_vin(F.col("vin")).alias("plain"))
+        .agg(F.min("vin").alias("truck_vin"), F.count(F.lit(1)).alias("trucks"))
+        .where((F.col("trucks") == 1) & (F.col("plain") != ""))
+        .select("plain", "truck_vin")
+    )
+    cohorts = assign_cohorts(trucks, claims, cfg).select(F.col("vin").alias("truck_vin"), "cohort")
+    return (
+        qualifying_claims(claims)
+        .join(listed, on="vin", how="left_anti")
+        .withColumn("plain", _plain_vin(F.col("vin")))
+        .join(likely, on="plain", how="left")
+        .join(cohorts, on="truck_vin", how="left")
+        .select("claim_seq", "vin", "fail_date", "truck_vin", "cohort")
+    )
+
+
+def valve_survival_curve(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of each model family's trucks that pass an age without a valve failure (Kaplan-Meier).
+
+    One row per family and age in days at which a truck fails. Trucks without a
+    failure by ``as_of`` count as observed until then. Trucks without a build
+    date, with an undated failure or with a failure before they were built are
+    left out. Trucks are counted per age first, so the windows hold one row per
+    day of age, however many trucks a family has.
+    """
+    as_of = ts_literal(cfg.as_of)
+    built = (
+        trucks.where(F.col("vin").isNotNull())
+        .groupBy("vin")
+        .agg(F.min("trk_build_date").alias("start"), F.substring(F.min("mdl_7_cd"), 1, 2).alias("model_mjr"))
+        .where(F.col("start").isNotNull())
+    )
+    failed = failure_date_per_truck(claims).select("vin", "fail_date", F.lit(True).alias("claimed"))
+    fails = F.coalesce(F.col("fail_date") <= as_of, F.lit(False))
+    ages = (
+        built.join(failed, on="vin", how="left")
+        .where(F.col("claimed").isNull() | F.col("fail_date").isNotNull())
+        .select("model_mjr", fails.alias("fails"), day_offset(F.when(fails, F.col("fail_date")).otherwise(as_of), "start").alias("age_days"))
+        .where(F.col("age_days") >= 0)
+        .groupBy("model_mjr", "age_days")
+        .agg(F.count(F.lit(1)).alias("trucks"), F.count_if("fails").alias("failures"))
+    )
+    family = Window.partitionBy("model_mjr")
+    at_risk = F.sum("trucks").over(family.orderBy(F.desc("age_days")))
+    passed = F.product(1 - F.col("failures") / F.col("at_risk")).over(family.orderBy("age_days"))
+    return (
+        ages.withColumn("at_risk", at_risk)
+        .where(F.col("failures") > 0)
+        .select("model_mjr", "age_days", "at_risk", "failures", passed.alias("survival"))
+    )

@@ -63,6 +63,18 @@ def cap_healthy_cohort(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT)
     return co.cap_cohort(healthy, cfg.healthy_cap, cfg.sample_seed)
 
 
+def unmatched_claims(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Qualifying claims that match no listed truck as written, with the truck they likely mean."""
+    t = Tables(spark, base)
+    return co.unmatched_claims(t.trucks, t.warranty_claims, cfg)
+
+
+def valve_survival_curve(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of trucks per model family that reach each age without a valve failure."""
+    t = Tables(spark, base)
+    return co.valve_survival_curve(t.trucks, t.warranty_claims, cfg)
+
+
 # Telemetry
 
 def usage_since(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
