@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from fleetrisk.llm.idcoder import HEADER, decode_block, encode_block
 from fleetrisk.llm.pieces import decode_pieces, encode_pieces
+from fleetrisk.llm.pretokens import spaced_units
 from fleetrisk.llm.store import work_folder
 from fleetrisk.llm.token_counts import count_tokens
-from fleetrisk.llm.token_files import read_token_files, write_token_files
+from fleetrisk.llm.token_files import UnitEncoder, read_token_files, write_token_files
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -76,3 +77,16 @@ def test_token_files_hold_all_documents_in_order(spark, documents, tokenizer, ro
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
     empty = work_folder(spark, "test")
     assert read_token_files(write_token_files(documents(rows).limit(0), path, empty), empty).count() == 0
+
+
+def test_words_encoded_together_equal_words_encoded_alone(tokenizer):
+    path = tokenizer("byte_bpe_50k.json")
+    encode, alone = UnitEncoder(Tokenizer.from_file(path)), Tokenizer.from_file(path)
+    units = ["first", " second", " é\u00a0", " a\nb", " \u2003", "\n", " 's", " <|endoftext|>", "<|endoftext|>", " 12,5", "\x85", " x\x1c", ""]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode([u.encode() for u in units])] == [alone.encode(u, add_special_tokens=False).ids for u in units]
+
+
+def test_units_keep_odd_spaces_with_their_neighbours():
+    assert spaced_units(b"a b, c") == [b"a", b" b,", b" c"]
+    assert spaced_units(b"a  b \n c ") == [b"a ", b" b \n", b" c "]
+    assert spaced_units(b"") == [b""]
