@@ -300,8 +300,8 @@ def prepare_training(rows: DataFrame, pre: Preprocessor) -> DataFrame:
 class MemberFits:
     """Fits each member at most once on one set of training rows.
 
-    The preprocessed training rows are persisted while any member still needs
-    them; persisted blocks lost with an executor are recomputed from lineage.
+    The preprocessed training rows are persisted while members are fitted;
+    persisted blocks lost with an executor are recomputed from lineage.
     The members are independent, seeded fits over the same persisted rows, so
     ``ensemble`` submits them from concurrent driver threads: their many small
     per-iteration jobs then share the cluster instead of queueing one model
@@ -325,26 +325,38 @@ class MemberFits:
     def train(self) -> DataFrame:
         return self._get("train", lambda: sized_for_fitting(prepare_training(self.rows, self.pre)))
 
+    def _fit(self, name, fit):
+        """A member's fit, releasing the training rows unless an ensemble still needs them."""
+        if name not in self._done:
+            keep = "train" in self._done
+            self._done[name] = fit(self.train)
+            if not keep:
+                self.release()
+        return self._done[name]
+
     def gbt(self):
-        return self._get("gbt", lambda: fit_gbt(self.train, self.mc))
+        return self._fit("gbt", lambda train: fit_gbt(train, self.mc))
 
     def svm(self):
-        return self._get("svm", lambda: fit_svm(self.train, self.pre.size, self.mc))
+        return self._fit("svm", lambda train: fit_svm(train, self.pre.size, self.mc))
 
     def grid(self):
-        return self._get("grid", lambda: grid_search(self.train, self.pre.size, self.mc))
+        return self._fit("grid", lambda train: grid_search(train, self.pre.size, self.mc))
 
     def nb(self):
-        return self._get("nb", lambda: fit_nb(self.train))
+        return self._fit("nb", fit_nb)
 
     def ann(self, shape: tuple[int, ...]):
-        return self._get(f"ann{shape}", lambda: mlp(self.pre.size, shape, self.mc).fit(self.train))
+        return self._fit(f"ann{shape}", lambda train: mlp(self.pre.size, shape, self.mc).fit(train))
 
     def ensemble(self) -> FittedEnsemble:
-        self.train.count()
+        names = ("grid", "gbt", "svm", "nb")
+        if not self._done.keys() >= set(names):
+            self.train.count()
         with ThreadPoolExecutor(max_workers=4, thread_name_prefix="member-fit") as pool:
-            jobs = {name: pool.submit(getattr(self, name)) for name in ("grid", "gbt", "svm", "nb")}
+            jobs = {name: pool.submit(getattr(self, name)) for name in names}
             fitted = {name: job.result() for name, job in jobs.items()}
+        self.release()
         svm, w, b, platt = fitted["svm"]
         scores, best, ann = fitted["grid"]
         nb, shift = fitted["nb"]
@@ -353,7 +365,7 @@ class MemberFits:
 
     def release(self) -> None:
         if "train" in self._done:
-            self._done["train"].unpersist()
+            self._done.pop("train").unpersist()
 
 
 def fit_ensemble(rows: DataFrame, mc: ModelConfig = ModelConfig(), feature_set: str = "m1") -> FittedEnsemble:

@@ -28,7 +28,7 @@ def round_half_even(c: Column | str) -> Column:
     return F.bround(F.col(c) if isinstance(c, str) else c, 0).cast("int")
 
 
-def ewma(df: DataFrame, value: str = "prob", span: int = 7, key: str = "vin",
+def ewma(df: DataFrame, value: str = "prob", span: int = 7, key: str | list[str] = "vin",
          order: list[str] | None = None, out: str = "ewma") -> DataFrame:
     """Adjusted exponentially weighted mean with ``alpha = 2 / (span + 1)``.
 
@@ -50,13 +50,14 @@ def ewma(df: DataFrame, value: str = "prob", span: int = 7, key: str = "vin",
     return df.withColumn(out, folded)
 
 
-def latest_risk(smoothed: DataFrame, value: str = "ewma", tail: int = 3, key: str = "vin",
+def latest_risk(smoothed: DataFrame, value: str = "ewma", tail: int = 3, key: str | list[str] = "vin",
                 order: list[str] | None = None, miles: str = "miles") -> DataFrame:
     """Per key: mean of the last ``tail`` smoothed values, last day, last miles, rows.
 
     Miles come from the last row even when null there.
     """
     order = order or ["day"]
+    keys = [key] if isinstance(key, str) else key
     w_tail = Window.partitionBy(key).orderBy(*_order(order)).rowsBetween(-(tail - 1), 0)
     last_first = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
     ranked = (
@@ -65,7 +66,7 @@ def latest_risk(smoothed: DataFrame, value: str = "ewma", tail: int = 3, key: st
         .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
     )
     return ranked.where(F.col("_rn") == 1).select(
-        key,
+        *keys,
         F.col("_tail_mean").alias("prob"),
         F.col(order[0]).alias("last_day"),
         F.col(miles).alias("miles"),

@@ -2,8 +2,9 @@
 
 Training rows T are all failed (label 1) and healthy (label 0) feature rows
 with complete numeric features; scoring rows S are the scoring cohort's
-feature rows, kept even when values are missing. Fitted members are cached
-per session and input folder, so consecutive jobs share one fit.
+feature rows, kept even when values are missing. Features are written once
+and fitted members kept per session, so consecutive jobs share them; training
+rows are persisted only while a member is fitted.
 """
 
 from __future__ import annotations
@@ -17,35 +18,31 @@ from fleetrisk.ml.preprocess import approx_medians
 from fleetrisk.operators import sampling as sa
 from fleetrisk.operators.cohorts import SCORING
 from fleetrisk.operators.features import FEATURE_COLUMNS, plan_features
-from fleetrisk.plans.outputs import run_id
+from fleetrisk.plans.outputs import output_folder, run_id, written_once
 from fleetrisk.sources.tables import Tables
 
 _FITS: dict[tuple, mo.MemberFits] = {}
-_FEATURES: dict[tuple, DataFrame] = {}
 
 
-def _features(spark: SparkSession, base: str, cfg: RunConfig) -> DataFrame:
-    """The feature table, persisted once per session and input folder."""
-    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg))
-    if key not in _FEATURES:
-        _FEATURES[key] = plan_features(Tables(spark, base), cfg).features.persist()
-    return _FEATURES[key]
+def saved_features(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The feature table, written once per run and input."""
+    return written_once(spark, output_folder(spark, "feature_table", base, cfg), lambda: plan_features(Tables(spark, base), cfg).features)
 
 
 def training_rows(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return sa.labelled_training_rows(_features(spark, base, cfg))
+    return sa.labelled_training_rows(saved_features(spark, base, cfg))
 
 
 def scoring_rows(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Scoring-cohort feature rows with the horsepower category added."""
-    return sa.with_hp_category(_features(spark, base, cfg).where(F.col("cohort") == SCORING))
+    return sa.with_hp_category(saved_features(spark, base, cfg).where(F.col("cohort") == SCORING))
 
 
 def member_fits(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT,
                 mc: mo.ModelConfig = mo.ModelConfig()) -> mo.MemberFits:
     key = (spark.sparkContext.applicationId, run_id(spark, base, cfg), mc)
     if key not in _FITS:
-        _FITS[key] = mo.MemberFits(training_rows(spark, base, cfg).persist(), mc)
+        _FITS[key] = mo.MemberFits(training_rows(spark, base, cfg), mc)
     return _FITS[key]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.config import DEFAULT, RunConfig
+from fleetrisk.ml.models import FittedEnsemble
 from fleetrisk.operators import sampling as sa
 from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators.cohorts import SCORING
@@ -62,15 +63,19 @@ def score_feature_rows(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT)
     return scored.select(*FEATURE_COLUMNS, "prob")
 
 
-def score_and_alert(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Score every scoring shard, smooth per truck, and save trucks at or above the threshold."""
-    ensemble = load_ensemble(spark, base, cfg)
-    rows = sa.with_hp_category(scoring_feature_table(spark, base, cfg))
-    scored = ensemble.score(rows, keep_members=False)
+def recent_risk(ensemble: FittedEnsemble, features: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each truck's recent smoothed failure probability from its scored feature rows."""
+    scored = ensemble.score(sa.with_hp_category(features), keep_members=False)
     smoothed = sm.ewma(scored, "prob", cfg.ewma_span, order=["day", "prob"])
-    latest = sm.latest_risk(smoothed, "ewma", cfg.tail_rows, order=["day", "prob"])
+    return sm.latest_risk(smoothed, "ewma", cfg.tail_rows, order=["day", "prob"])
+
+
+def score_and_alert(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, feature_set: str = "m1") -> DataFrame:
+    """Score every scoring shard, smooth per truck, and save trucks at or above the threshold."""
+    ensemble = load_ensemble(spark, base, cfg, feature_set)
+    latest = recent_risk(ensemble, scoring_feature_table(spark, base, cfg), cfg)
     alerts = sm.risk_alerts(latest, cfg.alert_threshold)
-    out = output_folder(spark, "alerts", base, cfg)
+    out = output_folder(spark, f"alerts_{feature_set}", base, cfg)
     alerts.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

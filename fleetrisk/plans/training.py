@@ -8,23 +8,24 @@ feature plan before the iterative fits.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.config import DEFAULT, RunConfig
+from fleetrisk.config import DEFAULT, RunConfig, numeric_features
 from fleetrisk.ml import models as mo
 from fleetrisk.operators import sampling as sa
 from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators.cohorts import HEALTHY, cap_cohort, cohort_members
 from fleetrisk.operators.evaluation import per_class_report
 from fleetrisk.operators.features import plan_features
-from fleetrisk.plans.outputs import exists, output_folder, run_id
+from fleetrisk.plans.outputs import exists, output_folder, run_id, written_once
 from fleetrisk.sources.tables import Tables
 
 log = logging.getLogger(__name__)
-_ENSEMBLES: dict[tuple, tuple[mo.FittedEnsemble, DataFrame]] = {}
+_ENSEMBLES: dict[tuple, mo.FittedEnsemble] = {}
 
 
 def prepare_training_features(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -78,34 +79,44 @@ def class_balance(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> D
     return sa.class_balance(train_valid_split(spark, base, cfg))
 
 
-def trained_ensemble(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT,
-                     mc: mo.ModelConfig = mo.ModelConfig()) -> tuple[mo.FittedEnsemble, DataFrame]:
-    """The ensemble fitted on the fit rows, and the persisted split rows; saved for scoring."""
-    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg), mc)
-    if key not in _ENSEMBLES:
-        split = train_valid_split(spark, base, cfg).persist()
-        for r in sa.class_balance(split).where(F.col("split") != "all").collect():
-            log.info("class balance: %s label %d has %d rows", r["split"], r["label"], r["rows"])
-        ensemble = mo.fit_ensemble(split.where(F.col("split") == "fit"), mc)
-        ensemble.save(output_folder(spark, "model", base, cfg))
-        _ENSEMBLES[key] = (ensemble, split)
-    return _ENSEMBLES[key]
+def split_rows(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The rows of `train_valid_split`, written once per run."""
+    return written_once(spark, output_folder(spark, "split_rows", base, cfg), lambda: train_valid_split(spark, base, cfg))
+
 
+def fit_rows(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, feature_set: str = "m1") -> DataFrame:
+    """Rows to fit a feature set on: the fit rows, and those that only this set keeps.
 
-def load_ensemble(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> mo.FittedEnsemble:
-    """The saved ensemble of this run, trained first if absent."""
-    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg), mo.ModelConfig())
-    if key in _ENSEMBLES:
-        return _ENSEMBLES[key][0]
-    path = output_folder(spark, "model", base, cfg)
-    if exists(spark, path + "/meta"):
-        return mo.FittedEnsemble.load(spark, path)
-    return trained_ensemble(spark, base, cfg)[0]
+    The hold-out rows are therefore the same for every set.
+    """
+    fit = split_rows(spark, base, cfg).where(F.col("split") == "fit").drop("split")
+    if feature_set == "m1":
+        return fit
+    partial = F.greatest(*[F.col(c).isNull() for c in numeric_features("m1")])
+    return fit.unionByName(complete_feature_rows(spark, base, cfg, feature_set).where(partial))
 
 
-def _holdout_predictions(spark: SparkSession, base: str, cfg: RunConfig) -> DataFrame:
-    ensemble, split = trained_ensemble(spark, base, cfg)
-    scored = ensemble.score(split.where(F.col("split") == "holdout"))
+def load_ensemble(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, feature_set: str = "m1",
+                  mc: mo.ModelConfig = mo.ModelConfig()) -> mo.FittedEnsemble:
+    """The ensemble fitted on this run's fit rows with a feature set; trained and saved first if absent."""
+    key = (spark.sparkContext.applicationId, run_id(spark, base, cfg), feature_set, mc)
+    if key not in _ENSEMBLES:
+        digest = hashlib.sha1(repr(mc).encode()).hexdigest()[:10]
+        path = output_folder(spark, f"model_{feature_set}_{digest}", base, cfg)
+        if exists(spark, path + "/meta"):
+            _ENSEMBLES[key] = mo.FittedEnsemble.load(spark, path)
+        else:
+            for r in sa.class_balance(split_rows(spark, base, cfg)).where(F.col("split") != "all").collect():
+                log.info("class balance: %s label %d has %d rows", r["split"], r["label"], r["rows"])
+            _ENSEMBLES[key] = mo.fit_ensemble(fit_rows(spark, base, cfg, feature_set), mc, feature_set)
+            _ENSEMBLES[key].save(path)
+    return _ENSEMBLES[key]
+
+
+def _holdout_predictions(spark: SparkSession, base: str, cfg: RunConfig, feature_set: str = "m1",
+                         mc: mo.ModelConfig = mo.ModelConfig()) -> DataFrame:
+    holdout = split_rows(spark, base, cfg).where(F.col("split") == "holdout")
+    scored = load_ensemble(spark, base, cfg, feature_set, mc).score(holdout)
     names = ["xgb", "svc", "ann", "nb", "ensemble"]
     cols = ["p_xgb", "p_svc", "p_ann", "p_nb", "prob"]
     return scored.select(
@@ -114,6 +125,15 @@ def _holdout_predictions(spark: SparkSession, base: str, cfg: RunConfig) -> Data
     )
 
 
+def compare_feature_sets(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT,
+                         mc: mo.ModelConfig = mo.ModelConfig()) -> DataFrame:
+    """Hold-out quality per model with (m1) and without (m2) miles and hours; both ensembles are kept for scoring."""
+    preds = [_holdout_predictions(spark, base, cfg, s, mc).withColumn("feature_set", F.lit(s)) for s in ("m1", "m2")]
+    both = preds[0].unionByName(preds[1]).withColumn("prediction", (F.col("p") > 0.5).cast("int"))
+    return per_class_report(both, ["feature_set", "model"]).select(
+        "feature_set", "model", "class", "precision", "recall", "f1", "support", "accuracy")
+
+
 def train_failure_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Fit the ensemble and report hold-out precision, recall, F1 and support per model and class."""
     preds = _holdout_predictions(spark, base, cfg).withColumn("prediction", (F.col("p") > 0.5).cast("int"))

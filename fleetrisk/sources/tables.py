@@ -8,11 +8,15 @@ base path; Catalyst prunes columns and pushes literal filters into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetrisk.functions.columns import date_literal, ts_literal
+
 SCHEMAS: dict[str, T.StructType] = {
     # Truck master list; a re-engined truck has a second row.
     "trucks": T.StructType([
@@ -34,6 +38,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("dealer_code", T.StringType()),
         T.StructField("comment", T.StringType()),
     ]),
+    # When each claim sheet row was entered.
+    "claim_entries": T.StructType([
+        T.StructField("claim_seq", T.LongType()),
+        T.StructField("entered_at", T.TimestampNTZType()),
+    ]),
     # Allowed telematics devices.
     "telematics_devices": T.StructType([
         T.StructField("device_description", T.StringType()),
@@ -109,3 +118,26 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+class TablesKnownAt(Tables):
+    """The input tables as far as they were known at ``clock``.
+
+    Claims count from their entry and faults from their receipt. Later days are
+    cut from the engine and usage tables, which every telemetry row needs.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, clock: dt.datetime):
+        super().__init__(spark, base)
+        self.clock = clock
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        if name == "warranty_claims":
+            entered = read_table(self.spark, self.base, "claim_entries").where(F.col("entered_at") <= ts_literal(self.clock))
+            return table.join(entered, on="claim_seq", how="left_semi")
+        if name == "fault_events":
+            return table.where(F.col("received_at") <= ts_literal(self.clock))
+        if name in ("engine_cells", "daily_usage"):
+            return table.where(F.col("dte") <= date_literal(self.clock.date()))
+        return table
