@@ -5,6 +5,8 @@ with the default run configuration; pass a different ``cfg`` to change it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from fleetrisk.operators import quality as qu
 from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators import standins as st
 from fleetrisk.operators import evaluation as ev
-from fleetrisk.plans.outputs import output_folder
+from fleetrisk.plans.outputs import output_folder, written_once
 from fleetrisk.sources.tables import Tables, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _cohorts(t: Tables, cfg: RunConfig) -> DataFrame:
     return co.assign_cohorts(t.trucks, t.warranty_claims, cfg)
@@ -197,6 +201,17 @@ def input_quality_report(spark: SparkSession, base: str, cfg: RunConfig = DEFAUL
                                    t.daily_usage, t.warranty_claims, t.trucks)
 
 
+def check_inputs(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The saved `input_quality_report` of this run, with a warning for every check that rows fail.
+
+    Jobs that build features call this first; unchanged inputs are checked once.
+    """
+    report = written_once(spark, output_folder(spark, "input_quality", base, cfg), lambda: input_quality_report(spark, base, cfg))
+    for r in report.where(F.col("failing") > 0).orderBy("source", "check").collect():
+        log.warning("%s: %d of %d rows fail the check %s", r["source"], r["failing"], r["rows"], r["check"])
+    return report
+
+
 def telemetry_coverage(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Per cohort: trucks with telemetry and with feature rows."""
     t = Tables(spark, base)

@@ -34,6 +34,7 @@ def shard_scoring_trucks(spark: SparkSession, base: str, cfg: RunConfig = DEFAUL
 
 def prepare_scoring_features(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Write the scoring cohort's feature rows, one folder per shard, replacing any earlier run."""
+    jobs.check_inputs(spark, base, cfg)
     built = output_folder(spark, "unsharded_features", base, cfg)
     plan_features(Tables(spark, base), cfg).features.where(F.col("cohort") == SCORING).write.mode("overwrite").parquet(built)
     features = spark.read.parquet(built)

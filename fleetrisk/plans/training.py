@@ -21,6 +21,7 @@ from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators.cohorts import HEALTHY, cap_cohort, cohort_members
 from fleetrisk.operators.evaluation import per_class_report
 from fleetrisk.operators.features import plan_features
+from fleetrisk.plans.jobs import check_inputs
 from fleetrisk.plans.outputs import exists, output_folder, run_id, written_once
 from fleetrisk.sources.tables import Tables
 
@@ -30,6 +31,7 @@ _ENSEMBLES: dict[tuple, mo.FittedEnsemble] = {}
 
 def prepare_training_features(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Write the feature rows of every failed truck and of up to ``healthy_cap`` healthy ones."""
+    check_inputs(spark, base, cfg)
     plan = plan_features(Tables(spark, base), cfg)
     capped = cap_cohort(cohort_members(plan.cohorts, HEALTHY), cfg.healthy_cap, cfg.sample_seed)
     out = output_folder(spark, "training_features", base, cfg)

@@ -24,3 +24,11 @@ def test_prepared_features_hold_every_row_of_their_trucks(spark):
     shards = sharded.select("vin", "shard").distinct().collect()
     assert len({r.vin for r in shards}) == len(shards)
     assert max(Counter(r.shard for r in shards).values()) <= 3
+
+
+def test_inputs_are_checked_before_features_are_built(spark, caplog):
+    base = data_dir("sf0.001")
+    training.prepare_training_features(spark, base, CFG)
+    failing = {(r.source, r.check, r.failing) for r in jobs.input_quality_report(spark, base).collect() if r.failing}
+    warned = [r.args for r in caplog.records if r.name == jobs.__name__]
+    assert failing and {(source, check, n) for source, n, _, check in warned} == failing
