@@ -1,7 +1,7 @@
 """Quality rules: repetition limits, then divergence from the document's language.
 
 A document's histogram of character classes and its histogram of common words
-are compared with those of all documents in its language by Jensen-Shannon
+are compared with those of all distinct texts in its language by Jensen-Shannon
 distance (0 for equal histograms, 1 for disjoint ones). Shouted, symbol-ridden
 and machine-made text stands far from its language in one or the other.
 """
@@ -26,6 +26,7 @@ CLASSES = ("Ll", "Lu", "L", "M", "N", "P", "S", "Z", "C")
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 COUNTS_AT_ONCE = 1 << 18
+HASH_SLOTS = 1 << 22
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -99,8 +100,24 @@ def distance(a: np.ndarray, b: np.ndarray) -> float:
     return max(bits / 2, 0.0) ** 0.5
 
 
+def _distinct(texts: DataFrame, path: str) -> DataFrame:
+    """The distinct rows of a table of long texts.
+
+    Only rows whose hash falls in a slot of some repeated row are compared, so
+    most texts are not shuffled. The number of slots bounds what is broadcast.
+    """
+    code, slots = F.xxhash64(*texts.columns), F.lit(HASH_SLOTS)
+    repeated = texts.groupBy(code.alias("code")).count().where("count > 1")
+    copied = F.broadcast(saved(repeated.select(F.pmod("code", slots).alias("slot")).distinct(), path))
+    placed = texts.withColumn("slot", F.pmod(code, slots))
+    return placed.join(copied, "slot", "left_anti").drop("slot").union(placed.join(copied, "slot", "left_semi").drop("slot").distinct())
+
+
 def language_references(docs: DataFrame, text_col: str, lang_col: str, rules: QualityRules) -> dict[str, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
-    """Per language, over all documents: character classes, common words by rank, and their counts with all others last."""
+    """Per language, over all distinct texts: character classes, common words by rank, and their counts with all others last.
+
+    Copies count once, so that a text found many times does not stand for its language.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, classes = defaultdict(Counter), defaultdict(lambda: np.zeros(len(CLASSES), np.int64))
@@ -122,9 +139,10 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str, rules: Qu
                     classes.clear()
         yield counted()
 
-    texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.col(text_col).cast("binary"))
-    totals = texts.mapInArrow(count, "lang string, kind int, word binary, n long").groupBy("lang", "kind", "word").agg(F.sum("n").alias("n"))
-    totals = saved(totals, f"{work_folder(docs.sparkSession, 'quality')}/counts")
+    folder = work_folder(docs.sparkSession, "quality")
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    totals = _distinct(texts, f"{folder}/copied").mapInArrow(count, "lang string, kind int, word binary, n long").groupBy("lang", "kind", "word").agg(F.sum("n").alias("n"))
+    totals = saved(totals, f"{folder}/counts")
     best = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "word")
     sizes = totals.groupBy("lang", "kind").agg(F.sum("n").alias("all"))
     large = sizes.where((F.col("kind") == 0) & (F.col("all") >= rules.min_reference_words)).select("lang")

@@ -30,6 +30,14 @@ def test_quality_keeps_prose_and_drops_junk(documents):
     assert judge_quality(documents(good).limit(0)).count() == 0
 
 
+def test_copies_do_not_change_the_quality_of_others(documents):
+    good = [(k, prose(80 + 9 * k, k)) for k in range(40)]
+    copies = [(100, " ".join(f"own{k}" for k in range(90)))] * 300
+    alone = {r.doc_id: r.quality for r in judge_quality(documents(good + copies[:1])).collect()}
+    among = {r.doc_id: r.quality for r in judge_quality(documents(good + copies)).collect()}
+    assert among == alone and all(among[i].kept for i, _ in good)
+
+
 def test_quality_features(documents):
     text = "# a b c\na b c\n\n# a b c\n é|\n"
     q = judge_quality(documents([(1, text)]), rules=QualityRules(min_words=1)).first().quality
