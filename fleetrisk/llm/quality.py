@@ -3,7 +3,8 @@
 A document's histogram of character classes and its histogram of common words
 are compared with those of all distinct texts in its language by Jensen-Shannon
 distance (0 for equal histograms, 1 for disjoint ones). Shouted, symbol-ridden
-and machine-made text stands far from its language in one or the other.
+and machine-made text stands far from its language in one or the other. A document
+without a language is compared with every language and judged by the nearest.
 """
 
 from __future__ import annotations
@@ -157,34 +158,46 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str, rules: Qu
     return found
 
 
+def _distances(words: list[bytes], classes: np.ndarray, reference: tuple[np.ndarray, dict[bytes, int], np.ndarray]) -> tuple[float, float]:
+    """Distances of a text's character classes and common words from those of a language."""
+    all_classes, common, counts = reference
+    own = Counter(map(common.get, words))
+    histogram = np.array([own[k] for k in (*range(len(common)), None)], float)
+    return distance(classes, all_classes), distance(histogram, counts)
+
+
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rules: QualityRules = QualityRules(), into: str = "quality") -> DataFrame:
     """Add a struct column ``into`` with each document's features, distances and verdict.
 
     Fields: those of `FEATURES`, ``char_distance``, ``word_distance``,
     ``base_failed`` (too short or too repetitive) and ``kept``. A null text
-    counts as empty and fails; null languages share a reference. All rows and
-    other columns stay, a column named ``into`` is replaced, and an empty table
-    gives an empty result.
+    counts as empty and fails. A null or empty language is unknown: the
+    document is kept if it would be in any language that has a reference, and
+    only where none has one are such documents compared with each other. All
+    rows and other columns stay, a column named ``into`` is replaced, and an
+    empty table gives an empty result.
     """
-    references = docs.sparkSession.sparkContext.broadcast(language_references(docs, text_col, lang_col, rules))
+    found = language_references(docs, text_col, lang_col, rules)
+    references = docs.sparkSession.sparkContext.broadcast(found)
+    languages = sorted(filter(None, found)) or list(found)
 
     @arrow_udf(", ".join(f"{f} long" for f in FEATURES) + ", char_distance double, word_distance double")
     def measured(texts: pa.Array, langs: pa.Array) -> pa.Array:
         rows = []
         for text, lang in zip(texts.to_pylist(), langs.to_pylist()):
             row = text_features(text, text.split())
-            classes, common, counts = references.value.get(lang, (np.zeros(len(CLASSES)), {}, np.zeros(1)))
-            own = Counter(map(common.get, text.lower().split()))
-            histogram = np.array([own[k] for k in (*range(len(common)), None)], float)
-            rows.append((*row, distance(char_classes(text.decode()), classes), distance(histogram, counts)))
+            words, own = text.lower().split(), char_classes(text.decode())
+            near = [_distances(words, own, references.value[k]) for k in ([lang] if lang else languages) if k in references.value]
+            limit = rules.word_distance + rules.word_slack / max(len(words), 1) ** 0.5
+            rows.append((*row, *min(near, key=lambda d: max(d[0] - rules.char_distance, d[1] - limit), default=(0.0, 0.0))))
         columns = list(zip(*rows)) or [[]] * (len(FEATURES) + 2)
         kinds = [pa.int64()] * len(FEATURES) + [pa.float64()] * 2
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*FEATURES, "char_distance", "word_distance"])
 
     text, lang = F.coalesce(F.col(text_col), F.lit("")).cast("binary"), F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-    found = docs.withColumn(into, measured(text, lang))
+    judged = docs.withColumn(into, measured(text, lang))
     own = F.col(into)
     n = own["n_words"]
     failed = (n < rules.min_words) | (100 * own["n_repeat_words"] > rules.max_repeat_percent * n)
     close = (own["char_distance"] <= rules.char_distance) & (own["word_distance"] <= rules.word_distance + rules.word_slack / F.sqrt(n))
-    return found.withColumn(into, own.withField("base_failed", failed).withField("kept", ~failed & close))
+    return judged.withColumn(into, own.withField("base_failed", failed).withField("kept", ~failed & close))

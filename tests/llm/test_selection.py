@@ -14,9 +14,8 @@ from fleetrisk.llm.store import work_folder
 from pyspark.sql import functions as F
 
 
-def prose(n, seed):
-    rng = random.Random(seed)
-    common = "the of and to in is that it was for".split()
+def prose(n, seed, common="the of and to in is that it was for"):
+    rng, common = random.Random(seed), common.split()
     return " ".join(rng.choice(common) if rng.random() < 0.5 else "".join(rng.choice("aeinorst") for _ in range(6)) for _ in range(n))
 
 
@@ -38,6 +37,19 @@ def test_copies_do_not_change_the_quality_of_others(documents):
     assert among == alone and all(among[i].kept for i, _ in good)
 
 
+def test_documents_without_a_language_are_judged_by_the_nearest(spark):
+    german = "der die und in den von zu das mit sich"
+    rows = [(k, prose(150, k), "en") for k in range(30)] + [(100 + k, prose(150, k, german), "de") for k in range(20)]
+    rows += [(200 + k, prose(150, 50 + k), None) for k in range(30)] + [(300 + k, prose(150, 50 + k, german), [None, ""][k % 2]) for k in range(4)]
+    junk = [(400, prose(200, 1).upper().replace(" ", "!! "), None), (401, " ".join("".join(random.Random(k).choices("xyzqk", k=9)) for k in range(300)), None)]
+    for table in (rows + junk, rows[:50] + rows[-4:] + junk):
+        found = judge_quality(spark.createDataFrame(table, "doc_id long, text string, lang string")).where("quality.kept").collect()
+        assert {r.doc_id for r in found} == {i for i, *_ in table} - {400, 401}
+    unnamed = [(i, text, None) for i, text, _ in rows[:30] + junk]
+    found = judge_quality(spark.createDataFrame(unnamed, "doc_id long, text string, lang string")).where("quality.kept").collect()
+    assert {r.doc_id for r in found} == set(range(30))
+
+
 def test_quality_features(documents):
     text = "# a b c\na b c\n\n# a b c\n é|\n"
     q = judge_quality(documents([(1, text)]), rules=QualityRules(min_words=1)).first().quality
