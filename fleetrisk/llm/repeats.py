@@ -67,7 +67,9 @@ def _block_anchors(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarr
         anchors[max(end - width + 1, 0):end] = 0
     # A part is an anchor if it is the smallest in any string that holds it.
     padded = np.concatenate((np.zeros(span - 1, np.uint64), anchors[:len(parts)]))
-    return anchors, parts[_extreme(padded, span, np.maximum) == parts]
+    chosen = parts[_extreme(padded, span, np.maximum) == parts]
+    # The smallest hashes share their leading bits, which name the buckets; an odd factor spreads them and keeps them distinct.
+    return anchors * MIX, chosen * MIX
 
 
 def _anchors(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from fleetrisk.llm.components import connected_components
 from fleetrisk.llm.phrases import remove_repeated_phrases
-from fleetrisk.llm.repeats import remove_repeats, without_repeats
+from fleetrisk.llm.repeats import _anchors, remove_repeats, without_repeats
 from fleetrisk.llm.simhash import keep_one_per_group, near_duplicates, near_groups, simhash
 from fleetrisk.llm.store import work_folder
 from fleetrisk.llm.suffixes import ByteQueues, suffix_order
@@ -113,6 +113,13 @@ def test_repeated_bytes_equal_brute_force(documents):
     assert Counter((r.doc_id, r.text) for r in texts.collect()) == Counter((i, t.decode("utf-8", "ignore")) for i, *_, t in repeated_bytes(rows, 200))
 
 
+def test_anchors_fill_all_buckets():
+    anchors, found, _ = _anchors([words(4000, k).encode() for k in range(20)], 200)
+    sizes = np.bincount((found >> np.uint64(59)).astype(int), minlength=32)
+    assert sizes.min() > 0 and sizes.max() < 2 * sizes.mean()
+    assert set(anchors[anchors > 0].tolist()) == set(found.tolist())
+
+
 def repeated_phrases(rows, width):
     texts = [(i, (t or "").encode().split()) for i, t in rows]
     least = {}
