@@ -12,19 +12,19 @@ per feature, one vocabulary per categorical); applying them is a projection
 that stays inside whole-stage code generation.
 
 Exact medians at scale. ``percentile`` holds every distinct value of a
-feature in one task. Instead, an approximate quantile sketch brackets the
-middle ranks, rows below the bracket are counted, and only the values inside
-the bracket (a small fraction of the rows) are counted per distinct value to
-find the exact middle elements.
+feature in one task. Instead, approximate quantiles and exact counts close in
+on the middle rows until few enough are left to sort (see `exact_medians`).
 """
 
 from __future__ import annotations
 
+import bisect
 import dataclasses
+import itertools
 import json
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.config import CATEGORICAL_FEATURES, numeric_features
@@ -38,46 +38,82 @@ def _long(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> dict[str, float | None]:
-    """Exact median of each column (mean of the two middle values for an even count)."""
+@dataclasses.dataclass(frozen=True)
+class _Search:
+    """Ranks (from 0) wanted among a feature's values strictly between two bounds; None is no bound."""
+
+    feature: str
+    lo: float | None = None
+    hi: float | None = None
+    ranks: tuple[int, ...] = ()
+    rows: int = 0
+
+
+def _within(values: DataFrame, searches: list[_Search], pivots: list[tuple] | None = None) -> DataFrame:
+    """The values of each search, with the search's number and pivots; the table of searches has a row per feature or two."""
+    rows = [(i, s.feature, s.lo, s.hi, *(pivots[i] if pivots else (None, None))) for i, s in enumerate(searches)]
+    table = values.sparkSession.createDataFrame(rows, "search int, feature string, lo double, hi double, p1 double, p2 double")
+    above, under = F.coalesce(F.col("value") > F.col("lo"), F.lit(True)), F.coalesce(F.col("value") < F.col("hi"), F.lit(True))
+    return values.join(F.broadcast(table), on="feature").where(above & under)
+
+
+def _divide(search: _Search, p1: float, p2: float, counts: list[int], found: dict[str, list[float]]) -> list[_Search]:
+    """Put each wanted rank into the part that holds it; ranks that fall on a pivot are found."""
+    bounds = [(search.lo, p1), p1, (p1, p2), p2, (p2, search.hi)]
+    starts, parts = [0, *itertools.accumulate(counts)], {}
+    for rank in search.ranks:
+        part = bisect.bisect_right(starts, rank) - 1
+        if part % 2:
+            found[search.feature].append(bounds[part])
+        else:
+            parts.setdefault(part, []).append(rank - starts[part])
+    return [_Search(search.feature, *bounds[part], tuple(ranks), counts[part]) for part, ranks in parts.items()]
+
+
+def exact_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000, most_sorted: int = 100_000) -> dict[str, float | None]:
+    """Exact median of each column (mean of the two middle values for an even count).
+
+    Approximate quantiles choose two pivots close to the middle ranks, and an
+    exact count tells between which of them these lie. That is repeated within
+    the part found until it has at most ``most_sorted`` rows, which are sorted.
+    Poor pivots or skewed values only cost further passes, and no task ever
+    holds more of a column.
+    """
     if not cols:
         return {}
-    values = _long(df, cols)
-    margin = min(0.5, 4.0 / accuracy)
-    stats = values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("br"),
-    ).select("feature", "n", F.col("br")[0].alias("lo"), F.col("br")[1].alias("hi"))
-    bounded = values.join(F.broadcast(stats), on="feature")
-    below = bounded.groupBy("feature").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    inside = (
-        bounded.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    )
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        inside.join(F.broadcast(stats.join(below, on="feature")), on="feature")
-        .withColumn("upto", F.col("below") + F.sum("c").over(w))
-        .withColumn("from_", F.col("upto") - F.col("c"))
-    )
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
-    picked = ranked.groupBy("feature", "n", "below").agg(
-        F.min(F.when((F.col("from_") <= k1) & (k1 < F.col("upto")), F.col("value"))).alias("v1"),
-        F.min(F.when((F.col("from_") <= k2) & (k2 < F.col("upto")), F.col("value"))).alias("v2"),
-    )
-    out: dict[str, float | None] = {c: None for c in cols}
-    missing = []
-    for r in picked.collect():
-        if r["v1"] is None or r["v2"] is None:
-            missing.append(r["feature"])
-        else:
-            out[r["feature"]] = (r["v1"] + r["v2"]) / 2.0
-    if missing:
-        # The sketch's rank guarantee failed for these features: fall back to an exact percentile.
-        exact = _long(df, missing).groupBy("feature").agg(F.median("value").alias("m")).collect()
-        out.update({r["feature"]: r["m"] for r in exact})
-    return out
+    values, found = _long(df, cols), {c: [] for c in cols}
+    counted = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()
+    searches = [_Search(r["feature"], ranks=tuple({(r["n"] - 1) // 2, r["n"] // 2}), rows=r["n"]) for r in counted]
+    while searches:
+        small, large = [s for s in searches if s.rows <= most_sorted], [s for s in searches if s.rows > most_sorted]
+        if small:
+            for r in _within(values, small).groupBy("search").agg(F.array_sort(F.collect_list("value")).alias("v")).select("search", _picked(small)).collect():
+                found[small[r["search"]].feature] += r["picked"]
+        searches = []
+        if large:
+            sketch = _within(values, large).groupBy("search").agg(F.percentile_approx("value", QUANTILES, accuracy).alias("q"))
+            quantiles = {r["search"]: r["q"] for r in sketch.collect()}
+            pivots = [_around(quantiles[i], s) for i, s in enumerate(large)]
+            v, p1, p2 = F.col("value"), F.col("p1"), F.col("p2")
+            parts = [v < p1, v == p1, (v > p1) & (v < p2), (v == p2) & (v > p1), v > p2]
+            for r in _within(values, large, pivots).groupBy("search").agg(F.array(*map(F.count_if, parts)).alias("n")).collect():
+                searches += _divide(large[r["search"]], *pivots[r["search"]], r["n"], found)
+    return {c: sum(v) / len(v) if v else None for c, v in found.items()}
+
+
+QUANTILES = [i / 500 for i in range(501)]
+
+
+def _around(quantiles: list[float], search: _Search) -> tuple[float, float]:
+    """Pivots just below and above the wanted ranks."""
+    first, last = (int(r / search.rows * (len(quantiles) - 1)) for r in (min(search.ranks), max(search.ranks)))
+    return quantiles[max(first - 1, 0)], quantiles[min(last + 2, len(quantiles) - 1)]
+
+
+def _picked(searches: list[_Search]) -> Column:
+    """The values at the wanted ranks of each search's sorted values."""
+    ranks = F.array(*[F.array(*[F.lit(r) for r in s.ranks]) for s in searches])
+    return F.transform(ranks[F.col("search")], lambda r: F.get("v", r)).alias("picked")
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> DataFrame:

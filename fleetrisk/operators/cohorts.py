@@ -122,14 +122,34 @@ def unmatched_claims(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFA
     )
 
 
-def valve_survival_curve(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Share of each model family's trucks that pass an age without a valve failure (Kaplan-Meier).
+def _plain_mode(mode: Column) -> Column:
+    """A failure mode without white space and in lower case."""
+    return F.translate(F.regexp_replace(mode, r"\p{IsWhite_Space}", ""), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def misspelt_failure_modes(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Claims whose failure mode is a valve failure mode but for case and spacing, and their trucks' cohorts.
+
+    Such claims do not qualify, so their trucks train as healthy or get scored
+    unless another claim qualifies.
+    """
+    known = F.create_map(*[c for mode in VALVE_FAILURE_MODES for c in (_plain_mode(F.lit(mode)), F.lit(mode))])
+    cohorts = assign_cohorts(trucks, claims, cfg).select("vin", "cohort")
+    return (
+        claims.where(~F.col("failure_mode").isin(*VALVE_FAILURE_MODES))
+        .withColumn("likely_mode", F.try_element_at(known, _plain_mode(F.col("failure_mode"))))
+        .where(F.col("likely_mode").isNotNull())
+        .join(cohorts, on="vin", how="left")
+        .select("claim_seq", "vin", "failure_mode", "likely_mode", "cohort")
+    )
+
 
-    One row per family and age in days at which a truck fails. Trucks without a
-    failure by ``as_of`` count as observed until then. Trucks without a build
-    date, with an undated failure or with a failure before they were built are
-    left out. Trucks are counted per age first, so the windows hold one row per
-    day of age, however many trucks a family has.
+def trucks_by_age(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per model family and age in days: trucks observed until that age, and how many of them failed at it.
+
+    Trucks without a failure by ``as_of`` are observed until then. Trucks
+    without a build date, with an undated failure or with a failure before they
+    were built are left out.
     """
     as_of = ts_literal(cfg.as_of)
     built = (
@@ -140,7 +160,7 @@ def valve_survival_curve(trucks: DataFrame, claims: DataFrame, cfg: RunConfig =
     )
     failed = failure_date_per_truck(claims).select("vin", "fail_date", F.lit(True).alias("claimed"))
     fails = F.coalesce(F.col("fail_date") <= as_of, F.lit(False))
-    ages = (
+    return (
         built.join(failed, on="vin", how="left")
         .where(F.col("claimed").isNull() | F.col("fail_date").isNotNull())
         .select("model_mjr", fails.alias("fails"), day_offset(F.when(fails, F.col("fail_date")).otherwise(as_of), "start").alias("age_days"))
@@ -148,6 +168,19 @@ def valve_survival_curve(trucks: DataFrame, claims: DataFrame, cfg: RunConfig =
         .groupBy("model_mjr", "age_days")
         .agg(F.count(F.lit(1)).alias("trucks"), F.count_if("fails").alias("failures"))
     )
+
+
+def valve_survival_curve(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of each model family's trucks that pass an age without a valve failure (Kaplan-Meier).
+
+    One row per family and age in days at which a truck fails. Trucks are
+    counted per age first (see `trucks_by_age`), so the windows hold one row
+    per day of age, however many trucks a family has.
+    """
+    return _survival(trucks_by_age(trucks, claims, cfg))
+
+
+def _survival(ages: DataFrame) -> DataFrame:
     family = Window.partitionBy("model_mjr")
     at_risk = F.sum("trucks").over(family.orderBy(F.desc("age_days")))
     passed = F.product(1 - F.col("failures") / F.col("at_risk")).over(family.orderBy("age_days"))
@@ -156,3 +189,34 @@ def valve_survival_curve(trucks: DataFrame, claims: DataFrame, cfg: RunConfig =
         .where(F.col("failures") > 0)
         .select("model_mjr", "age_days", "at_risk", "failures", passed.alias("survival"))
     )
+
+
+MONTH_DAYS = 30
+
+
+def forecast_valve_failures(trucks: DataFrame, claims: DataFrame, cfg: RunConfig = DEFAULT, months: int = 6) -> DataFrame:
+    """Expected valve failures per model family in each of the next months of 30 days.
+
+    A truck that has not failed at its age fails in a month with the share of
+    its family's survival that the month takes away. The curve stays flat after
+    its last failure. All steps work on one row per family, day of age and month.
+    """
+    ages = trucks_by_age(trucks, claims, cfg)
+    running = ages.where(F.col("trucks") > F.col("failures")).select(
+        "model_mjr", F.col("age_days").alias("age"), (F.col("trucks") - F.col("failures")).alias("running"),
+        F.explode(F.sequence(F.lit(0), F.lit(months))).alias("month"))
+    points = running.withColumn("age_days", F.col("age") + MONTH_DAYS * F.col("month"))
+    curve = _survival(ages).select("model_mjr", "age_days", "survival")
+    so_far = Window.partitionBy("model_mjr").orderBy("age_days", F.col("month").asc_nulls_first())
+    passed = F.coalesce(F.last("survival", ignorenulls=True).over(so_far), F.lit(1.0))
+    truck = Window.partitionBy("model_mjr", "age").orderBy("month")
+    chance = (F.lag("passed").over(truck) - F.col("passed")) / F.first("passed").over(truck)
+    return (
+        points.unionByName(curve, allowMissingColumns=True)
+        .withColumn("passed", passed)
+        .where(F.col("month").isNotNull())
+        .withColumn("chance", chance)
+        .where(F.col("month") > 0)
+        .groupBy("model_mjr", "month")
+        .agg(F.sum("running").alias("trucks"), F.sum(F.col("running") * F.col("chance")).alias("expected_failures"))
+    )

@@ -57,9 +57,8 @@ def _mileage_ok(cfg: RunConfig) -> Column:
     )
 
 
-def _anchored_watched(faults: DataFrame, cohorts: DataFrame) -> DataFrame:
-    watched = watched_fault_events(faults)
-    return watched.join(cohorts.select("vin", "cohort", "anchor"), on="vin", how="inner").withColumn(
+def _anchored(parsed: DataFrame, cohorts: DataFrame) -> DataFrame:
+    return parsed.join(cohorts.select("vin", "cohort", "anchor"), on="vin", how="inner").withColumn(
         "t_diff", day_offset("fault_ts", "anchor")
     )
 
@@ -81,8 +80,12 @@ def preselect_faults(
     for the cohort (healthy below the upper limit, failed at or above the
     lower one, scoring unlimited). Repeated rows are kept.
     """
+    return _preselected(watched_fault_events(faults), cohorts, devices, cfg)
+
+
+def _preselected(parsed: DataFrame, cohorts: DataFrame, devices: DataFrame, cfg: RunConfig) -> DataFrame:
     rows = (
-        _anchored_watched(faults, cohorts)
+        _anchored(parsed, cohorts)
         .where(_in_window(cfg))
         .where(F.col("fault_status").isin(*VALID_FAULT_STATUSES))
         .where(F.col("sa") == ENGINE_SOURCE_ADDRESS)
@@ -92,6 +95,25 @@ def preselect_faults(
     return rows.select(*PRESELECTED_COLUMNS)
 
 
+def screen_fault_codes(
+    faults: DataFrame, cohorts: DataFrame, devices: DataFrame, cfg: RunConfig = DEFAULT
+) -> DataFrame:
+    """For every fault code, the share of failed and of healthy trucks that report it before their anchor.
+
+    Faults pass the rules of `preselect_faults`, but any code counts, so codes
+    with a high ``lift`` that are not watched yet stand out. Faults are reduced
+    to one row per truck and code before they are counted.
+    """
+    labelled = cohorts.where(F.col("cohort").isin(FAILED, HEALTHY) & F.col("anchor").isNotNull())
+    sizes = {r["cohort"]: r["count"] for r in labelled.groupBy("cohort").count().collect()}
+    coded = parse_fault_times(faults.where(F.col("spn").isNotNull()))
+    per_truck = _preselected(coded, labelled, devices, cfg).select("spn", "cohort", "vin").distinct()
+    counts = per_truck.groupBy("spn").agg(*[F.count_if(F.col("cohort") == c).alias(f"{c}_trucks") for c in (FAILED, HEALTHY)])
+    shares = counts.select("*", *[(F.col(f"{c}_trucks") / F.lit(float(sizes.get(c, 1)))).alias(f"{c}_share") for c in (FAILED, HEALTHY)])
+    lift = F.when(F.col("healthy_share") > 0, F.col("failed_share") / F.col("healthy_share"))
+    return shares.select("*", lift.alias("lift"), F.col("spn").isin(*WATCHED_CODES).alias("watched"))
+
+
 FUNNEL_RULES = ["watched", "parsed", "window", "device", "mileage", "status", "source"]
 
 
@@ -104,7 +126,7 @@ def fault_filter_funnel(
     per (cohort, vin) and then per cohort, so no distinct aggregate is needed.
     """
     listed = listed_devices(devices).withColumn("_listed", F.lit(True))
-    rows = _anchored_watched(faults, cohorts).join(listed, on="device_description", how="left")
+    rows = _anchored(watched_fault_events(faults), cohorts).join(listed, on="device_description", how="left")
     passes = [
         F.lit(True),
         F.col("fault_ts").isNotNull() & F.col("anchor").isNotNull(),

@@ -112,20 +112,16 @@ def truck_attributes(trucks: DataFrame) -> DataFrame:
     )
 
 
-def anchor_day_bounds(cohorts: DataFrame, cfg: RunConfig = DEFAULT) -> tuple[dt.date, dt.date] | None:
-    """Literal day bounds that cover every anchor's telemetry window.
+def anchor_day_bounds(cohorts: DataFrame, cfg: RunConfig = DEFAULT) -> dict[bool, tuple[dt.date, dt.date]]:
+    """Literal day bounds that cover every anchor's telemetry window, for failed trucks (True) and the others.
 
     One tiny aggregate; the bounds are pushed into the telemetry scans so that
     history outside every window is never read.
     """
-    row = cohorts.where(F.col("anchor").isNotNull()).agg(
-        F.min("anchor").alias("lo"), F.max("anchor").alias("hi")
-    ).first()
-    if row is None or row["lo"] is None:
-        return None
-    lo = row["lo"].date() - dt.timedelta(days=cfg.telemetry_window_days + 1)
-    hi = row["hi"].date() + dt.timedelta(days=1)
-    return max(lo, cfg.day_min), hi
+    failed = (F.col("cohort") == FAILED).alias("failed")
+    found = cohorts.where(F.col("anchor").isNotNull()).groupBy(failed).agg(F.min("anchor").alias("lo"), F.max("anchor").alias("hi"))
+    before, after = dt.timedelta(days=cfg.telemetry_window_days + 1), dt.timedelta(days=1)
+    return {r["failed"]: (max(r["lo"].date() - before, cfg.day_min), r["hi"].date() + after) for r in found.collect()}
 
 
 @dataclasses.dataclass
@@ -146,11 +142,8 @@ def _pruned_days(tables: Tables, cohorts: DataFrame, cfg: RunConfig) -> DataFram
     weeks. Older days are scanned for failed trucks alone.
     """
     parts = []
-    for failed in (False, True):
+    for failed, bounds in sorted(anchor_day_bounds(cohorts, cfg).items()):
         own = cohorts.where((F.col("cohort") == FAILED) == F.lit(failed))
-        bounds = anchor_day_bounds(own, cfg)
-        if bounds is None:
-            continue
         sources = [tables.backpressure_bins, tables.engine_cells, tables.daily_usage]
         if failed:
             sources = [s.join(own.select("vin"), on="vin", how="left_semi") for s in sources]

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.config import VALID_FAULT_STATUSES, WATCHED_CODES, VALVE_FAILURE_MODES, ENGINE_SOURCE_ADDRESS
-from fleetrisk.functions.columns import parse_fault_time
+from fleetrisk.config import DEFAULT, RunConfig, VALID_FAULT_STATUSES, WATCHED_CODES, VALVE_FAILURE_MODES, ENGINE_SOURCE_ADDRESS
+from fleetrisk.functions.columns import day_offset, midnight, parse_fault_time
 from fleetrisk.operators.faults import listed_devices
 from fleetrisk.operators.telemetry import usable_engine_rows
 
@@ -95,19 +95,26 @@ def input_quality_report(
     return out
 
 
-def telemetry_coverage(cohorts: DataFrame, telemetry: DataFrame, features: DataFrame) -> DataFrame:
-    """Per cohort: trucks, trucks with telemetry, trucks with features, feature rows."""
-    with_telemetry = telemetry.select("vin").distinct().withColumn("_tel", F.lit(1))
-    feature_counts = features.groupBy("vin").agg(F.count(F.lit(1)).alias("_rows"))
+def telemetry_coverage(cohorts: DataFrame, telemetry: DataFrame, trucks: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per cohort: trucks, trucks with telemetry, trucks with features, feature rows.
+
+    A telemetry row in its truck's window gives one feature row per row of the
+    truck list, so one pass over the telemetry counts both.
+    """
+    offset = day_offset(midnight("day"), "anchor")
+    windowed = F.count_if(offset.between(-cfg.telemetry_window_days, 0)).alias("_days")
+    reporting = telemetry.select("vin", "day").join(cohorts.select("vin", "anchor"), on="vin").groupBy("vin").agg(windowed)
+    listed = trucks.groupBy("vin").agg(F.count(F.lit(1)).alias("_listed"))
+    rows = F.coalesce(F.col("_days") * F.col("_listed"), F.lit(0))
     return (
         cohorts.select("vin", "cohort")
-        .join(with_telemetry, on="vin", how="left")
-        .join(feature_counts, on="vin", how="left")
+        .join(reporting, on="vin", how="left")
+        .join(listed, on="vin", how="left")
         .groupBy("cohort")
         .agg(
             F.count(F.lit(1)).alias("trucks"),
-            F.count("_tel").alias("with_telemetry"),
-            F.count("_rows").alias("with_features"),
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("feature_rows"),
+            F.count("_days").alias("with_telemetry"),
+            F.count_if(rows > 0).alias("with_features"),
+            F.sum(rows).cast("long").alias("feature_rows"),
         )
     )

@@ -1,15 +1,19 @@
 """Smoothing daily failure probabilities per truck, and turning them into alerts.
 
 All windows are per truck, ordered by day, and count rows rather than
-calendar days. The exponentially weighted mean folds over a truck's whole
-history, since old scores still count where later ones are missing.
+calendar days. The exponentially weighted mean covers a truck's whole history,
+since old scores still count where later ones are missing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SMALLEST_WEIGHT = 1e-60
+
 
 def _order(order_cols: list[str]) -> list[Column]:
     return [F.col(c) for c in order_cols]
@@ -34,20 +38,40 @@ def ewma(df: DataFrame, value: str = "prob", span: int = 7, key: str | list[str]
 
     ``out[t] = sum_k beta**k x[t-k] / sum_k beta**k`` over the key's rows up to t.
     A null value adds no weight but still ages the earlier ones.
+
+    Work grows in proportion to the rows. They are cut into blocks short enough
+    for ``beta ** -rows`` to stay a plain number, so that running sums give the
+    mean within a block. A row then adds what the last two earlier blocks with
+    values left behind; anything older weighs less than ``SMALLEST_WEIGHT`` of that.
     """
+    keys = [key] if isinstance(key, str) else key
     beta = 1.0 - 2.0 / (span + 1.0)
-    w = Window.partitionBy(key).orderBy(*_order(order or ["day"])).rowsBetween(Window.unboundedPreceding, 0)
-    history = F.collect_list(F.struct(F.col(value).cast("double").alias("x"))).over(w)
-    folded = F.aggregate(
-        history,
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-        lambda acc, r: F.struct(
-            (acc["num"] * F.lit(beta) + F.coalesce(r["x"], F.lit(0.0))).alias("num"),
-            (acc["den"] * F.lit(beta) + F.when(r["x"].isNull(), 0.0).otherwise(1.0)).alias("den"),
-        ),
-        lambda acc: F.when(acc["den"] > 0, acc["num"] / acc["den"]),
+    size = max(1, int(math.log(SMALLEST_WEIGHT) / math.log(beta))) if beta > 0 else 1
+    x, at, block = F.col(value).cast("double"), F.col("_at"), F.floor(F.col("_at") / size)
+    position = (at % size).cast("double")
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_block", "_at").rowsBetween(Window.unboundedPreceding, -1)
+
+    def decayed(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount * F.pow(F.lit(beta), -position)).over(in_block), F.lit(0.0)) * F.pow(F.lit(beta), position)
+
+    def with_carry(state: Column, carry: Column) -> Column:
+        """A state plus an earlier one, aged by the rows between them; an empty state takes the earlier one as it is."""
+        aged = F.pow(F.lit(beta), (at - carry["at"]).cast("double"))
+        both = F.struct((state["num"] + aged * carry["num"]).alias("num"), (state["den"] + aged * carry["den"]).alias("den"), at.alias("at"))
+        return F.when(carry.isNull(), state).when(state["den"] > 0, both).otherwise(carry)
+
+    ends = (at % size == size - 1) & (F.col("_state.den") > 0)
+    return (
+        df.withColumn("_at", F.row_number().over(Window.partitionBy(*keys).orderBy(*_order(order or ["day"]))) - 1)
+        .withColumn("_block", block)
+        .withColumn("_state", F.struct(decayed(x).alias("num"), decayed(F.when(x.isNotNull(), 1.0)).alias("den"), at.alias("at")))
+        .withColumn("_carry", F.last(F.when(ends, F.col("_state")), ignorenulls=True).over(earlier))
+        .withColumn("_carry", F.last(F.when(ends, with_carry(F.col("_state"), F.col("_carry"))), ignorenulls=True).over(earlier))
+        .withColumn("_state", with_carry(F.col("_state"), F.col("_carry")))
+        .withColumn(out, F.when(F.col("_state.den") > 0, F.col("_state.num") / F.col("_state.den")))
+        .drop("_at", "_block", "_state", "_carry")
     )
-    return df.withColumn(out, folded)
 
 
 def latest_risk(smoothed: DataFrame, value: str = "ewma", tail: int = 3, key: str | list[str] = "vin",

@@ -150,7 +150,8 @@ def empty_pressure_days(bins: DataFrame, day_min: dt.date = DEFAULT.day_min, cfg
     return pressure_day_totals(bins, day_min, cfg).where(F.col("total") == 0).select("vin", "day", "bins")
 
 
-TELEMETRY_COLUMNS = ["vin", "day", *PRESSURE_COLUMNS, *TORQUE_COLUMNS, *POWER_COLUMNS, "miles", "hours"]
+BAND_COLUMNS = [*PRESSURE_COLUMNS, *TORQUE_COLUMNS, *POWER_COLUMNS]
+TELEMETRY_COLUMNS = ["vin", "day", *BAND_COLUMNS, "miles", "hours"]
 
 
 def daily_telemetry(

@@ -79,6 +79,18 @@ def valve_survival_curve(spark: SparkSession, base: str, cfg: RunConfig = DEFAUL
     return co.valve_survival_curve(t.trucks, t.warranty_claims, cfg)
 
 
+def forecast_valve_failures(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Expected valve failures per model family and month, for the next six months."""
+    t = Tables(spark, base)
+    return co.forecast_valve_failures(t.trucks, t.warranty_claims, cfg)
+
+
+def misspelt_failure_modes(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Claims whose failure mode is a valve failure mode but for case and spacing."""
+    t = Tables(spark, base)
+    return co.misspelt_failure_modes(t.trucks, t.warranty_claims, cfg)
+
+
 # Telemetry
 
 def usage_since(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -161,6 +173,12 @@ def fault_code_trend(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -
     return fa.fault_code_trend(t.fault_events, t.trucks)
 
 
+def screen_fault_codes(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of failed and healthy trucks that report each fault code shortly before their anchor."""
+    t = Tables(spark, base)
+    return fa.screen_fault_codes(t.fault_events, _cohorts(t, cfg), t.telematics_devices, cfg)
+
+
 # Features
 
 def feature_table(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -215,9 +233,8 @@ def check_inputs(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> Da
 def telemetry_coverage(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Per cohort: trucks with telemetry and with feature rows."""
     t = Tables(spark, base)
-    plan = fe.plan_features(t, cfg)
     telemetry = te.daily_telemetry(t.backpressure_bins, t.engine_cells, t.daily_usage, cfg.day_min, cfg)
-    return qu.telemetry_coverage(plan.cohorts, telemetry, plan.features)
+    return qu.telemetry_coverage(_cohorts(t, cfg), telemetry, t.trucks, cfg)
 
 
 # Stand-in scores: smoothing, alerts and evaluation

@@ -52,3 +52,11 @@ def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame])
     if not exists(spark, path):
         make().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def report_counts(spark: SparkSession, job: str, base: str, cfg: RunConfig, counts: DataFrame | None = None) -> DataFrame:
+    """The row counts that ``job`` reported in this run; given ``counts``, saves them as its report first."""
+    path = output_folder(spark, f"{job}_counts", base, cfg)
+    if counts is not None:
+        counts.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

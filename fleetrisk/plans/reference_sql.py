@@ -356,11 +356,66 @@ MEDIAN_IMPUTE_SQL = _with(*MODEL_CTES) + "SELECT " + ", ".join(
     f"{_impute(c)} AS {c}" if c in M1 else f"s.{c}" for c in FEATURE_NAMES) + " FROM scoring s, stats st"
 STANDARDIZE_FEATURES_SQL = _with(*MODEL_CTES) + "SELECT " + ", ".join(
     f"{_scale(c)} AS {c}" if c in M1 else f"s.{c}" for c in FEATURE_NAMES) + " FROM scoring s, stats st"
-MODES = """modes AS (
+TRAINING_MODES = """modes AS (
   SELECT (SELECT model_mjr FROM training WHERE model_mjr IS NOT NULL GROUP BY model_mjr
           ORDER BY count(*) DESC, model_mjr LIMIT 1) AS mode_mjr,
          (SELECT engine_hp_cat FROM training WHERE engine_hp_cat IS NOT NULL GROUP BY engine_hp_cat
           ORDER BY count(*) DESC, engine_hp_cat LIMIT 1) AS mode_hp)"""
-MODE_IMPUTE_SQL = _with(*MODEL_CTES, MODES) + "SELECT " + ", ".join(
+MODE_IMPUTE_SQL = _with(*MODEL_CTES, TRAINING_MODES) + "SELECT " + ", ".join(
     "coalesce(s.model_mjr, m.mode_mjr) AS model_mjr" if c == "model_mjr" else f"s.{c}" for c in FEATURE_NAMES
 ) + ", coalesce(s.engine_hp_cat, m.mode_hp) AS engine_hp_cat FROM scoring s, modes m"
+
+SCREEN_FAULT_CODES_SQL = _with(*COHORT_CTES, PARSED, f"""reported AS (
+  SELECT DISTINCT p.spn, c.cohort, p.vin
+  FROM parsed p JOIN cohorts c ON p.vin = c.vin
+  WHERE p.spn IS NOT NULL AND c.cohort IN ('failed', 'healthy')
+    AND {_days('p.fault_ts', 'c.anchor')} > -105 AND {_days('p.fault_ts', 'c.anchor')} < 0
+    AND device_description IN (SELECT device_description FROM telematics_devices)
+    AND fault_status IN ({STATUSES}) AND sa = '0'
+    AND CASE c.cohort WHEN 'healthy' THEN odometer_miles < 180000 ELSE odometer_miles >= 50000 END)""",
+    """sizes AS (
+  SELECT count(*) FILTER (WHERE cohort = 'failed') AS failed, count(*) FILTER (WHERE cohort = 'healthy') AS healthy
+  FROM cohorts WHERE anchor IS NOT NULL)""",
+    """counted AS (
+  SELECT spn, count(*) FILTER (WHERE cohort = 'failed') AS failed_trucks, count(*) FILTER (WHERE cohort = 'healthy') AS healthy_trucks
+  FROM reported GROUP BY spn)""",
+    """shares AS (
+  SELECT c.*, coalesce(failed_trucks / nullif(failed, 0), 0)::DOUBLE AS failed_share,
+         coalesce(healthy_trucks / nullif(healthy, 0), 0)::DOUBLE AS healthy_share
+  FROM counted c, sizes)""") + f"""
+SELECT *, failed_share / nullif(healthy_share, 0) AS lift, spn IN ({CODES}) AS watched FROM shares"""
+
+MISSPELT_FAILURE_MODES_SQL = _with(*COHORT_CTES, f"""modes AS (SELECT unnest([{MODES}]) AS likely_mode)""",
+    """plain AS (
+  SELECT *, translate(regexp_replace(failure_mode, '[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]', '', 'g'),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS letters
+  FROM warranty_claims)""") + f"""
+SELECT p.claim_seq, p.vin, p.failure_mode, m.likely_mode, c.cohort
+FROM plain p JOIN modes m ON p.letters = lower(replace(m.likely_mode, ' ', '')) LEFT JOIN cohorts c ON p.vin = c.vin
+WHERE p.failure_mode NOT IN ({MODES})"""
+
+FORECAST_VALVE_FAILURES_SQL = _with(QUALIFYING, FAILED, """built AS (
+  SELECT vin, min(trk_build_date) AS start, min(mdl_7_cd)[1:2] AS model_mjr FROM trucks GROUP BY vin)""",
+    f"""lives AS (
+  SELECT b.model_mjr, coalesce(f.fail_date <= {AS_OF}, false) AS fails,
+         {_days(f"CASE WHEN f.fail_date <= {AS_OF} THEN f.fail_date ELSE {AS_OF} END", 'b.start')} AS age
+  FROM built b LEFT JOIN failed f ON b.vin = f.vin
+  WHERE b.start IS NOT NULL AND (f.vin IS NULL OR f.fail_date IS NOT NULL))""",
+    """observed AS (SELECT * FROM lives WHERE age >= 0)""",
+    """steps AS (
+  SELECT d.model_mjr, d.age, 1 - count(*) FILTER (WHERE o.fails AND o.age = d.age) / count(*) AS kept
+  FROM (SELECT DISTINCT model_mjr, age FROM observed WHERE fails) d
+  JOIN observed o ON o.model_mjr IS NOT DISTINCT FROM d.model_mjr AND o.age >= d.age
+  GROUP BY d.model_mjr, d.age)""",
+    """points AS (
+  SELECT o.model_mjr, o.age, o.trucks, m.month, coalesce(product(s.kept), 1) AS passed
+  FROM (SELECT model_mjr, age, count(*) AS trucks FROM observed WHERE NOT fails GROUP BY ALL) o
+  CROSS JOIN range(0, 7) m(month)
+  LEFT JOIN steps s ON s.model_mjr IS NOT DISTINCT FROM o.model_mjr AND s.age <= o.age + 30 * m.month
+  GROUP BY ALL)""") + """
+SELECT a.model_mjr, b.month::INTEGER AS month, sum(a.trucks)::BIGINT AS trucks,
+       sum(a.trucks * (p.passed - b.passed) / a.passed) AS expected_failures
+FROM points a
+JOIN points b ON b.model_mjr IS NOT DISTINCT FROM a.model_mjr AND b.age = a.age AND b.month > 0
+JOIN points p ON p.model_mjr IS NOT DISTINCT FROM a.model_mjr AND p.age = a.age AND p.month = b.month - 1
+WHERE a.month = 0 GROUP BY a.model_mjr, b.month"""

@@ -18,7 +18,7 @@ from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators.cohorts import SCORING
 from fleetrisk.operators.features import FEATURE_COLUMNS, plan_features
 from fleetrisk.plans import jobs
-from fleetrisk.plans.outputs import exists, output_folder
+from fleetrisk.plans.outputs import exists, output_folder, report_counts
 from fleetrisk.plans.training import load_ensemble
 from fleetrisk.session import list_folders, run_folder
 from fleetrisk.sources.tables import Tables
@@ -33,7 +33,10 @@ def shard_scoring_trucks(spark: SparkSession, base: str, cfg: RunConfig = DEFAUL
 
 
 def prepare_scoring_features(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Write the scoring cohort's feature rows, one folder per shard, replacing any earlier run."""
+    """Write the scoring cohort's feature rows, one folder per shard, replacing any earlier run.
+
+    ``report_counts(spark, "scoring_features", base, cfg)`` returns the rows of each shard.
+    """
     jobs.check_inputs(spark, base, cfg)
     built = output_folder(spark, "unsharded_features", base, cfg)
     plan_features(Tables(spark, base), cfg).features.where(F.col("cohort") == SCORING).write.mode("overwrite").parquet(built)
@@ -43,7 +46,7 @@ def prepare_scoring_features(spark: SparkSession, base: str, cfg: RunConfig = DE
     whole = rows.repartition("shard").write.mode("overwrite").option("partitionOverwriteMode", "static")
     whole.partitionBy("shard").parquet(out)
     written = spark.read.parquet(out).select(*FEATURE_COLUMNS, F.col("shard").cast("int"))
-    for r in written.groupBy("shard").count().orderBy("shard").collect():
+    for r in report_counts(spark, "scoring_features", base, cfg, written.groupBy("shard").count()).orderBy("shard").collect():
         log.info("scoring features: shard %d has %d rows", r["shard"], r["count"])
     return written
 

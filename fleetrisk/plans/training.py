@@ -22,7 +22,7 @@ from fleetrisk.operators.cohorts import HEALTHY, cap_cohort, cohort_members
 from fleetrisk.operators.evaluation import per_class_report
 from fleetrisk.operators.features import plan_features
 from fleetrisk.plans.jobs import check_inputs
-from fleetrisk.plans.outputs import exists, output_folder, run_id, written_once
+from fleetrisk.plans.outputs import exists, output_folder, report_counts, run_id, written_once
 from fleetrisk.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -30,14 +30,17 @@ _ENSEMBLES: dict[tuple, mo.FittedEnsemble] = {}
 
 
 def prepare_training_features(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Write the feature rows of every failed truck and of up to ``healthy_cap`` healthy ones."""
+    """Write the feature rows of every failed truck and of up to ``healthy_cap`` healthy ones.
+
+    ``report_counts(spark, "training_features", base, cfg)`` returns the rows of each cohort.
+    """
     check_inputs(spark, base, cfg)
     plan = plan_features(Tables(spark, base), cfg)
     capped = cap_cohort(cohort_members(plan.cohorts, HEALTHY), cfg.healthy_cap, cfg.sample_seed)
     out = output_folder(spark, "training_features", base, cfg)
     sa.training_features(plan.features, capped).write.mode("overwrite").parquet(out)
     written = spark.read.parquet(out)
-    for r in written.groupBy("cohort").count().collect():
+    for r in report_counts(spark, "training_features", base, cfg, written.groupBy("cohort").count()).collect():
         log.info("training features: cohort %s has %d rows", r["cohort"], r["count"])
     return written
 
@@ -108,7 +111,8 @@ def load_ensemble(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, feat
         if exists(spark, path + "/meta"):
             _ENSEMBLES[key] = mo.FittedEnsemble.load(spark, path)
         else:
-            for r in sa.class_balance(split_rows(spark, base, cfg)).where(F.col("split") != "all").collect():
+            balance = report_counts(spark, "class_balance", base, cfg, sa.class_balance(split_rows(spark, base, cfg)))
+            for r in balance.where(F.col("split") != "all").collect():
                 log.info("class balance: %s label %d has %d rows", r["split"], r["label"], r["rows"])
             _ENSEMBLES[key] = mo.fit_ensemble(fit_rows(spark, base, cfg, feature_set), mc, feature_set)
             _ENSEMBLES[key].save(path)
@@ -137,7 +141,10 @@ def compare_feature_sets(spark: SparkSession, base: str, cfg: RunConfig = DEFAUL
 
 
 def train_failure_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Fit the ensemble and report hold-out precision, recall, F1 and support per model and class."""
+    """Fit the ensemble and report hold-out precision, recall, F1 and support per model and class.
+
+    ``report_counts(spark, "class_balance", base, cfg)`` returns the rows it was fitted and tested on.
+    """
     preds = _holdout_predictions(spark, base, cfg).withColumn("prediction", (F.col("p") > 0.5).cast("int"))
     return per_class_report(preds, ["model"]).select(
         "model", "class", "precision", "recall", "f1", "support", "accuracy")

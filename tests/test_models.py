@@ -1,6 +1,7 @@
 """Preprocessing arithmetic and model behaviour on small made-up rows."""
 
 import math
+import statistics
 
 import numpy as np
 import pytest
@@ -10,6 +11,22 @@ from fleetrisk.ml import models as mo
 from fleetrisk.ml.preprocess import Preprocessor, exact_medians, top_value
 
 
+def test_exact_medians_of_skewed_columns(spark):
+    n = 6000
+    columns = {
+        "spread": [float((i * 7919) % n) for i in range(n)],
+        "tied": [0.0 if i % 10 else float(i) for i in range(n)],
+        "two": [float(i < n // 2) for i in range(n)],
+        "tiny": [10.0 ** -(i % 300) for i in range(n)],
+        "gaps": [None if i % 3 else math.nan if i % 2 else -float(i) ** 5 for i in range(n)],
+        "absent": [None] * n,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(7)
+    want = {c: statistics.median(kept) if (kept := [x for x in v if x is not None and not math.isnan(x)]) else None for c, v in columns.items()}
+    for most_sorted, accuracy in ((100_000, 10_000), (20, 10_000), (1, 10)):
+        assert exact_medians(df, list(columns), accuracy, most_sorted) == want
+
+
 def test_exact_median_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     assert exact_medians(df, ["x"]) == {"x": 2.5}

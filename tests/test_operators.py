@@ -157,6 +157,27 @@ def test_ewma_long_series_matches_definition(spark):
         assert got[i] == pytest.approx(num / den, rel=1e-12)
 
 
+@pytest.mark.parametrize("span", [1, 7, 1000])
+def test_ewma_with_missing_values(spark, span):
+    series = {
+        "sparse": [0.5 if i in (3, 479, 480, 1439, 5000) else None for i in range(6000)],
+        "empty": [None] * 10,
+        "late": [None] * 1000 + [0.25, None, 1.0],
+        "dense": [None if i % 5 == 0 else (i * 37 % 100) / 100 for i in range(1500)],
+    }
+    df = spark.createDataFrame([(k, i, x) for k, v in series.items() for i, x in enumerate(v)], "vin string, day int, prob double")
+    got = {(r.vin, r.day): r.ewma for r in sm.ewma(df, span=span).collect()}
+    beta = 1 - 2 / (span + 1)
+    for vin, values in series.items():
+        num = den = 0.0
+        for i, x in enumerate(values):
+            if x is not None:
+                age = i - last if den else 0
+                num, den = num * beta ** age + x, den * beta ** age + 1
+                last = i
+            assert got[vin, i] == (pytest.approx(num / den, rel=1e-10) if den else None)
+
+
 def test_confusion_and_report(spark):
     df = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1)], "label int, prediction int")
     cells = {(r.label, r.prediction): r.rows for r in ev.confusion_matrix(df).collect()}

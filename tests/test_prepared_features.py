@@ -5,7 +5,8 @@ from dataclasses import replace
 
 from fleetrisk.config import DEFAULT
 from fleetrisk.operators.features import FEATURE_COLUMNS
-from fleetrisk.plans import jobs, scoring, training
+from fleetrisk.plans import exports, jobs, scoring, training
+from fleetrisk.plans.outputs import report_counts
 from helpers import data_dir
 
 CFG = replace(DEFAULT, healthy_cap=5, shard_size=3)
@@ -25,6 +26,10 @@ def test_prepared_features_hold_every_row_of_their_trucks(spark):
     assert len({r.vin for r in shards}) == len(shards)
     assert max(Counter(r.shard for r in shards).values()) <= 3
 
+    for job, group, rows in (("training_features", "cohort", fitted), ("scoring_features", "shard", sharded.collect())):
+        reported = report_counts(spark, job, base, CFG).collect()
+        assert {r[group]: r["count"] for r in reported} == Counter(r[group] for r in rows)
+
 
 def test_inputs_are_checked_before_features_are_built(spark, caplog):
     base = data_dir("sf0.001")
@@ -32,3 +37,12 @@ def test_inputs_are_checked_before_features_are_built(spark, caplog):
     failing = {(r.source, r.check, r.failing) for r in jobs.input_quality_report(spark, base).collect() if r.failing}
     warned = [r.args for r in caplog.records if r.name == jobs.__name__]
     assert failing and {(source, check, n) for source, n, _, check in warned} == failing
+
+
+def test_exported_features_read_back_unchanged(spark):
+    base = data_dir("odd")
+    exported = exports.export_feature_csv(spark, base, rows_per_file=100).collect()
+    assert Counter(str(r[:-1]) for r in map(tuple, exported)) == Counter(str(tuple(r)) for r in jobs.feature_table(spark, base).collect())
+    files = Counter(r.file for r in exported)
+    assert len(files) > 3 and max(files.values()) <= 100
+    assert len({(r.file, r.cohort) for r in exported}) == len(files)

@@ -9,7 +9,7 @@ from fleetrisk.operators.ranking import random_position
 
 def test_random_position_is_a_permutation_per_group(spark):
     df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), F.col("id").cast("string").alias("k"))
-    ranked = random_position(df, ["g"], ["k"], seed=5, buckets=16, size_out="n")
+    ranked = random_position(df, ["g"], ["k"], seed=5, range_bits=4, size_out="n")
     per = ranked.groupBy("g").agg(F.min("position").alias("lo"), F.max("position").alias("hi"),
                                   F.countDistinct("position").alias("d"), F.count("*").alias("c"),
                                   F.first("n").alias("n")).collect()
@@ -24,6 +24,28 @@ def test_random_position_ignores_partitioning(spark):
     assert a == b
 
 
+def test_positions_do_not_depend_on_the_number_of_ranges(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 2).alias("g"), F.col("id").cast("string").alias("k"))
+    few, many = (random_position(df, ["g"], ["k"], 3, range_bits=b) for b in (1, 14))
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_one_large_group_is_numbered_in_many_tasks(spark):
+    df = spark.range(0, 200_000, numPartitions=8).select(F.col("id").cast("string").alias("k"))
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        ranked = random_position(df, [], ["k"], 3).withColumn("task", F.spark_partition_id())
+        per_task = ranked.groupBy("task").agg(F.count("*").alias("n"), F.max("position").alias("last")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(per_task) > 150 and max(r.n for r in per_task) < 5000
+    assert sum(r.n for r in per_task) == 200_000 and max(r["last"] for r in per_task) == 199_999
+
+
 def test_stratified_sizes(spark):
     rows = [("m", 1, i) for i in range(2)] + [("m", 2, i) for i in range(3)] + [("n", 1, i) for i in range(13)]
     rows += [(None, 1, 0), ("m", None, 0)]
