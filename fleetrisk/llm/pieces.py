@@ -3,11 +3,14 @@
 The new words of a batch lie end to end in one numpy array of symbols. In each
 round every word finds its best-ranked pair of neighbours and merges its
 leftmost occurrences at once; the array is then compacted, and words without a
-pair leave it, until none remains.
+pair leave it, until none remains. Text without spaces, such as an embedded
+image, would need thousands of rounds; words above `LONGEST_IN_ROUNDS` take
+their next pair from a queue instead.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterable, Iterator
 
@@ -21,6 +24,7 @@ from fleetrisk.llm.pretokens import UnitCache
 
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
+LONGEST_IN_ROUNDS = 128
 
 
 class PieceModel:
@@ -57,6 +61,7 @@ class PieceModel:
         joins = sorted((normal[p[:k]][0] * self.size + normal[p[k:]][0], ranks[s], i)
                        for p, (i, s) in normal.items() for k in range(1, len(p)) if p[:k] in normal and p[k:] in normal)
         self.pairs, self.ranks, self.merged = np.array(joins, np.int64).reshape(-1, 3).T
+        self.joins = None
         next_rank = np.full(self.size, NONE)
         for part in (self.pairs // self.size, self.pairs % self.size):
             np.minimum.at(next_rank, part, self.ranks)
@@ -72,6 +77,40 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word as packed 32-bit integers."""
+        usual = iter(self._merge_in_rounds([w for w in words if len(w) <= LONGEST_IN_ROUNDS]))
+        return [next(usual) if len(w) <= LONGEST_IN_ROUNDS else self._merge_from_queue(w) for w in words]
+
+    def _merge_from_queue(self, word: str) -> bytes:
+        """Ids of one word; after a merge only the two pairs beside it are looked up."""
+        if self.joins is None:
+            self.joins = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+        joins, size, end = self.joins, self.size, len(word)
+        symbols = [self.single.get(c, -1 - ord(c)) for c in word]
+        after, before, queue = list(range(1, end + 1)), list(range(-1, end - 1)), []
+
+        def offer(left: int, right: int) -> None:
+            if left >= 0 and right < end and symbols[left] >= 0 and symbols[right] >= 0:
+                pair = symbols[left] * size + symbols[right]
+                if pair in joins:
+                    heapq.heappush(queue, (joins[pair][0], left, right, pair))
+
+        for left in range(end - 1):
+            offer(left, left + 1)
+        while queue:
+            _, left, right, pair = heapq.heappop(queue)
+            if after[left] != right or symbols[left] * size + symbols[right] != pair:
+                continue  # one of the two has merged since
+            symbols[left], after[left] = joins[pair][1], after[right]
+            symbols[right] = after[right] = None
+            if after[left] < end:
+                before[after[left]] = left
+            offer(before[left], left)
+            offer(left, after[left])
+        left = np.array([s for s in symbols if s is not None], np.int64)
+        return self._packed(left, np.zeros(len(left), np.int64), 1)[0]
+
+    def _merge_in_rounds(self, words: list[str]) -> list[bytes]:
+        """Ids of words, all merged at the same time."""
         chars = "".join(words)
         codes = np.frombuffer(chars.encode("utf-32-le", "surrogatepass"), np.uint32)
         known, back = np.unique(codes, return_inverse=True)

@@ -13,7 +13,9 @@ from collections.abc import Callable, Iterable, Iterator
 SPACED_UNIT = re.compile(rb"(?= [\x21-\x7e\xc3-\xdf\xe4-\xf4])")
 ODD_SPACE = re.compile(rb" (?![\x21-\x7e\xc3-\xdf\xe4-\xf4])")
 LONGEST_KEPT = 64
-MOST_KEPT = 800_000
+KEPT_BYTES = 48 << 20
+#: About what Python adds to an entry besides the unit and what it becomes.
+ENTRY_BYTES = 160
 GROUP_SIZE = 1 << 20
 
 
@@ -28,7 +30,7 @@ class UnitCache(dict):
     """Maps units of text to what ``encode`` makes of them, encoding new ones in batches.
 
     Only units of ordinary length are kept, and the cache starts anew when it
-    is full, so its memory is bounded whatever the text holds.
+    holds about `KEPT_BYTES`, so its memory is bounded whatever the text holds.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable], known: dict | None = None):
@@ -36,17 +38,23 @@ class UnitCache(dict):
         self.encode = encode
         self.known = known or {}
         self.long: dict = {}
+        self.size = 0
 
     def __missing__(self, unit: bytes):
         return self.known[unit] if unit in self.known else self.long[unit]
 
     def _learn(self, units: Iterable[bytes]) -> None:
         new = [u for u in dict.fromkeys(units) if u not in self and u not in self.known]
-        if len(self) + len(new) > MOST_KEPT:
+        if self.size > KEPT_BYTES:
             self.clear()
+            self.size = 0
             new = [u for u in dict.fromkeys(units) if u not in self.known]
         for unit, made in zip(new, self.encode(new)):
-            (self if len(unit) <= LONGEST_KEPT else self.long)[unit] = made
+            if len(unit) <= LONGEST_KEPT:
+                self[unit] = made
+                self.size += ENTRY_BYTES + len(unit) + (len(made) if isinstance(made, bytes) else 0)
+            else:
+                self.long[unit] = made
 
     def each(self, texts: Iterable, split: Callable[..., list]) -> Iterator[list]:
         """For every text, what its units become, in order; new units are encoded once for about a megabyte of text."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ from fleetrisk.llm.store import saved, work_folder
 CLASSES = ("Ll", "Lu", "L", "M", "N", "P", "S", "Z", "C")
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
-COUNTS_AT_ONCE = 1 << 18
+COUNTS_AT_ONCE = 1 << 19
 HASH_SLOTS = 1 << 22
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -121,24 +121,30 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str, rules: Qu
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, classes = defaultdict(Counter), defaultdict(lambda: np.zeros(len(CLASSES), np.int64))
+        words, classes, held = defaultdict(Counter), defaultdict(lambda: np.zeros(len(CLASSES), np.int64)), 0
 
-        def counted() -> pa.RecordBatch:
-            rows = [(lang, 0, word, n) for lang, own in words.items() for word, n in own.items()]
-            rows += [(lang, 1 + k, b"", int(n)) for lang, own in classes.items() for k, n in enumerate(own)]
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = (pa.string(), pa.int32(), pa.binary(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["lang", "kind", "word", "n"])
+        def rows(lang: str, kinds: Iterable[int], keys: Iterable[bytes], counts: Iterable[int]) -> pa.RecordBatch:
+            own = pa.array(counts, pa.int64())
+            columns = [pa.repeat(lang, len(own)), pa.array(kinds, pa.int32()), pa.array(keys, pa.binary()), own]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "kind", "word", "n"])
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            """What was counted so far, which is forgotten."""
+            for lang in list(words):
+                own = words.pop(lang)
+                yield rows(lang, np.zeros(len(own), np.int32), own.keys(), own.values())
+                yield rows(lang, range(1, len(CLASSES) + 1), [b""] * len(CLASSES), classes.pop(lang))
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held -= len(words[lang])
                 words[lang].update(text.lower().split())
+                held += len(words[lang])
                 classes[lang] += char_classes(text.decode())
-                if len(words[lang]) > COUNTS_AT_ONCE:
-                    yield counted()
-                    words.clear()
-                    classes.clear()
-        yield counted()
+                if held > COUNTS_AT_ONCE:
+                    yield from counted()
+                    held = 0
+        yield from counted()
 
     folder = work_folder(docs.sparkSession, "quality")
     texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), F.col(text_col).cast("binary").alias("text"))

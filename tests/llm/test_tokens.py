@@ -1,11 +1,13 @@
 """Tokenization against the libraries, and token-id files against what was written."""
 
+import string
+import time
 import zlib
 
 import numpy as np
 import pytest
 from fleetrisk.llm.idcoder import HEADER, decode_block, encode_block
-from fleetrisk.llm.pieces import decode_pieces, encode_pieces
+from fleetrisk.llm.pieces import decode_pieces, encode_pieces, piece_model
 from fleetrisk.llm.pretokens import spaced_units
 from fleetrisk.llm.store import work_folder
 from fleetrisk.llm.token_counts import count_tokens
@@ -37,6 +39,17 @@ def test_pieces_equal_the_library(documents, tokenizer, rows):
     assert encode_pieces(documents(rows).limit(0), path).count() == 0
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters + string.digits + "+/", "etaoinshr", "ab", "=", "é水x"])
+def test_long_unbroken_text_is_encoded_fast(tokenizer, letters):
+    path = tokenizer("piece_bpe_32k.model")
+    library, model = SentencePieceProcessor(model_file=path), piece_model(path)
+    texts = ["".join(np.random.default_rng(1).choice(list(letters), size)) for size in (127, 128, 129, 3000, 100_000)]
+    start = time.process_time()
+    found = [np.frombuffer(ids, "<i4").tolist() for ids in model.encode(texts)]
+    assert time.process_time() - start < 3
+    assert found == [library.encode(t) for t in texts]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_counts_equal_the_library(documents, tokenizer, rows, name):
     path = tokenizer(name)
