@@ -86,6 +86,50 @@ def test_mixture_spends_each_budget_in_whole_epochs_and_a_prefix(spark):
     assert mix_sources(docs.limit(0), {"source": F.col("source")}).count() == 0
 
 
+def shares(given, children):
+    """Split an amount by weight; what full children leave goes to the others."""
+    got, open_ = {}, dict(children)
+    while open_:
+        rate = given / sum(w for w, _ in open_.values())
+        full = {k: room for k, (w, room) in open_.items() if room <= rate * w}
+        if not full:
+            return got | {k: rate * w for k, (w, _) in open_.items()}
+        got, given = got | full, given - sum(full.values())
+        open_ = {k: v for k, v in open_.items() if k not in full}
+    return got
+
+
+def leaf_shares(tokens, budget, epochs, smoothing):
+    """Budget per leaf of a tree given as {path: tokens}."""
+    given = {(): min(budget, epochs * sum(tokens.values()))}
+    for depth in range(3):
+        nodes = Counter()
+        for path, n in tokens.items():
+            nodes[path[: depth + 1]] += n
+        given = {node: got for parent, amount in given.items()
+                 for node, got in shares(amount, {k: (n ** smoothing, n * epochs) for k, n in nodes.items() if k[:-1] == parent}).items()}
+    return given
+
+
+@pytest.mark.parametrize("part", [0.1, 1, 2.5, 9])
+def test_mixture_spends_what_a_plain_split_gives(spark, part):
+    pick = random.Random(4)
+    rows = [(i, "\t".join([" é,"] * pick.choice([0, 1, 7, 400])), pick.choice("aab"), pick.choice(["x", None, "?", "x/y"]), pick.choice("pppppppqr"), 1, 2, 3, 4) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, a string, b string, c string, epochs int, cut int, mix_times int, left int")
+    tokens = Counter()
+    for _, text, *path in rows:
+        tokens[tuple(path[:3])] += len(text.split())
+    budget = part * sum(tokens.values())
+    drawn = mix_sources(docs, {k: F.col(k) for k in "abc"}, budget=budget, max_epochs=3)
+    assert drawn.columns == [*docs.columns, "epoch"]
+    spent, texts = Counter(), {r[0]: r[1] for r in rows}
+    for r in drawn.collect():
+        spent[r.a, r.b, r.c] += len(r.text.split())
+        assert texts[r.doc_id].startswith(r.text) and (r.epochs, r.cut, r.mix_times, r.left) == (1, 2, 3, 4)
+    want = leaf_shares({k: n for k, n in tokens.items() if n}, budget, 3, 0.7)
+    assert {k: round(v) for k, v in spent.items()} == pytest.approx(want, abs=1)
+
+
 def test_neighbours_of_clustered_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16)) * 3
