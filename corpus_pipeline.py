@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, base)`` and returns what it kept; its result
 is written and read again before the next one. All but the last return the
 columns of the documents.
+
+Null and empty texts fail the quality rules; the later stages take them as
+empty. A null language or source is a group of its own. Null ids are passed on,
+of repeated rows one stays, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,12 +36,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the 200-byte strings that occur more than once."""
-    return without_repeats(docs, width=200).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return _measured(without_repeats(docs, width=200))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents drawn so that small languages and sources weigh more; some are drawn several times, some not at all."""
-    return mix_sources(docs, source_tree(docs), into="epoch" + "_" * max(map(len, docs.columns))).select(docs.columns)
+    """Documents drawn so that small languages and sources weigh more; some are drawn several times, some not at all, and one of each source may be cut to its budget."""
+    return _measured(mix_sources(docs, source_tree(docs), into="epoch" + "_" * max(map(len, docs.columns))).select(docs.columns))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Documents whose texts have changed, with their lengths brought up to date."""
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
