@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from fleetrisk.llm.pretokens import UnitCache
+from fleetrisk.llm.store import bound_batches
 
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
@@ -201,6 +202,7 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", into: str
     gives an empty array. All other columns and rows stay; a column named
     ``into`` is replaced.
     """
+    bound_batches(docs.sparkSession)
 
     @arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
@@ -214,6 +216,7 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", into: str
 
 def decode_pieces(docs: DataFrame, model: str, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the text of an id array, equal to the sentencepiece library's; null ids give an empty text."""
+    bound_batches(docs.sparkSession)
 
     @arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:

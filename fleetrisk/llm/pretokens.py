@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 SPACED_UNIT = re.compile(rb"(?= [\x21-\x7e\xc3-\xdf\xe4-\xf4])")
 ODD_SPACE = re.compile(rb" (?![\x21-\x7e\xc3-\xdf\xe4-\xf4])")
 LONGEST_KEPT = 64
-KEPT_BYTES = 48 << 20
+KEPT_BYTES = 32 << 20
 #: About what Python adds to an entry besides the unit and what it becomes.
 ENTRY_BYTES = 160
 GROUP_SIZE = 1 << 20

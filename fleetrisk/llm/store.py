@@ -11,8 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetrisk.session import run_folder
 
 
+BATCH_BYTES = 4 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the rows that Python workers of this session get at once to `BATCH_BYTES`, unless it sets a limit itself.
+
+    Spark counts rows, ten thousand by default. With long texts that is tens of
+    megabytes, and several times as much once a worker has made something of them.
+    """
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job, below the shared folder."""
+    """A new folder for one run of a job, below the shared folder; batches are bounded too."""
+    bound_batches(spark)
     return run_folder(spark, f"llm-{job}")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from fleetrisk.llm.pretokens import LONGEST_KEPT, UnitCache, spaced_units
+from fleetrisk.llm.store import bound_batches
 
 TABLE_SIZE = 1 << 15
 WORDS_PER_TASK = 1 << 12
@@ -96,6 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_col: str
     reads them. A null text counts as empty, ids may be null or repeat, and
     other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     known = docs.sparkSession.sparkContext.broadcast(frequent_units(docs, text_col, tokenizer, table_size))
 
     @arrow_udf("long")
