@@ -71,6 +71,17 @@ def bucket_slices(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     yield from ((b, slice(s, e)) for b, (s, e) in enumerate(zip(bounds, bounds[1:])) if e > s)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers byte by byte: all first bytes, then all second ones. In sorted keys most leading bytes are equal, so Spark's compression shrinks them."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _numbers(planes: bytes, kind: str) -> np.ndarray:
+    """What `_planes` was given."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind)[:, 0]
+
+
 def exchange(shards: DataFrame, bits: int, keys_of: Callable[[list, list[bytes]], tuple[np.ndarray, np.ndarray]], judge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """One bit per key of every shard: ``shard``, ``answers`` (a list of bucket and packed bits).
 
@@ -85,14 +96,14 @@ def exchange(shards: DataFrame, bits: int, keys_of: Callable[[list, list[bytes]]
             rows = []
             for bucket, own in bucket_slices(keys, bits):
                 known, place = np.unique(values[own], return_inverse=True)
-                rows.append((bucket, shard, keys[own].tobytes(), place.astype("<u4" if len(known) > 65535 else "<u2").tobytes(), known.tobytes()))
+                rows.append((bucket, shard, _planes(keys[own]), _planes(place.astype("<u4" if len(known) > 65535 else "<u2")), known.tobytes()))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 3)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "shard", "keys", "place", "known"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-        values = [np.frombuffer(n, np.int64)[np.frombuffer(p, "<u2" if len(p) == 2 * len(k) else "<u4")] for k, p, n in zip(keys, rows["place"], rows["known"])]
+        keys = [_numbers(k, "<u8") for k in rows["keys"]]
+        values = [np.frombuffer(n, np.int64)[_numbers(p, "<u2" if len(p) == 2 * len(k) else "<u4")] for k, p, n in zip(keys, rows["place"], rows["known"])]
         all_keys, all_values = np.concatenate(keys), np.concatenate(values)
         order = np.lexsort((all_values, all_keys))
         found = np.empty(len(order), bool)
