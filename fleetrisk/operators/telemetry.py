@@ -103,6 +103,7 @@ def pressure_day_totals(
     Usable rows have ``bp_bin`` under the limit, a count, and a readable day.
     The day is ``yyyy-MM-dd`` text; readable text is fixed-width, so the day
     bounds are also applied as text comparisons that Parquet can prune on.
+    A column ``day`` with the parsed text is used if there is one.
     """
     rows = bins.where(
         (F.col("bp_bin") < cfg.pressure_bin_limit)
@@ -111,9 +112,9 @@ def pressure_day_totals(
     )
     if day_max is not None:
         rows = rows.where(F.col("dte") <= F.lit(day_max.isoformat()))
-    rows = rows.withColumn("day", F.try_to_date("dte", "yyyy-MM-dd")).where(
-        F.col("day").isNotNull() & (F.col("day") >= date_literal(day_min))
-    )
+    if "day" not in rows.columns:
+        rows = rows.withColumn("day", F.try_to_date("dte", "yyyy-MM-dd"))
+    rows = rows.where(F.col("day").isNotNull() & (F.col("day") >= date_literal(day_min)))
     band_no = band("bp_bin", cfg.pressure_band_width)
     return rows.groupBy("vin", "day").agg(
         F.sum("counts").alias("total"),

@@ -19,7 +19,8 @@ from fleetrisk.operators import quality as qu
 from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators import standins as st
 from fleetrisk.operators import evaluation as ev
-from fleetrisk.plans.outputs import output_folder, written_once
+from fleetrisk.plans.outputs import output_folder, run_id, written_once
+from fleetrisk.sources.bucketed import BUCKETED, BucketedTables
 from fleetrisk.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
@@ -125,6 +126,12 @@ def daily_telemetry(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) ->
     return te.daily_telemetry(t.backpressure_bins, t.engine_cells, t.daily_usage, cfg.day_min, cfg)
 
 
+def bucketed_telemetry(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, buckets: int | None = None) -> DataFrame:
+    """The rows of `daily_telemetry`, from raw tables stored so that building them shuffles nothing."""
+    t = BucketedTables(spark, base, run_id(spark, base, cfg, [table_path(base, name) for name in BUCKETED]), buckets)
+    return te.daily_telemetry(t.backpressure_bins, t.engine_cells, t.daily_usage, cfg.day_min, cfg)
+
+
 # Faults
 
 def parse_fault_times(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:

@@ -419,3 +419,5 @@ FROM points a
 JOIN points b ON b.model_mjr IS NOT DISTINCT FROM a.model_mjr AND b.age = a.age AND b.month > 0
 JOIN points p ON p.model_mjr IS NOT DISTINCT FROM a.model_mjr AND p.age = a.age AND p.month = b.month - 1
 WHERE a.month = 0 GROUP BY a.model_mjr, b.month"""
+
+BUCKETED_TELEMETRY_SQL = DAILY_TELEMETRY_SQL
