@@ -95,6 +95,13 @@ def train_valid_split(rows: DataFrame, holdout: float = 0.2, seed: int = 1) -> D
     return ranked.withColumn("split", split).drop("position", "_n")
 
 
+def hold_out_trucks(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Mark all rows of a share of each label's trucks (rounded down) 'holdout' and the others 'fit'."""
+    trucks = random_position(rows.select("label", "vin").distinct(), ["label"], ["vin"], seed, size_out="_n")
+    held = trucks.select("label", "vin", (F.col("position") < F.floor(F.col("_n") * fraction)).alias("_held"))
+    return rows.join(held, on=["label", "vin"]).withColumn("split", F.when(F.col("_held"), "holdout").otherwise("fit")).drop("_held")
+
+
 def class_balance(split_rows: DataFrame) -> DataFrame:
     """Rows and trucks per split ('fit', 'holdout', 'all') and label, zeros included."""
     per_truck = split_rows.groupBy("split", "label", "vin").agg(F.count(F.lit(1)).alias("_n"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.config import DEFAULT, RunConfig
-from fleetrisk.ml.models import FittedEnsemble
+from fleetrisk.ml.models import FittedEnsemble, ModelConfig
 from fleetrisk.operators import sampling as sa
 from fleetrisk.operators import smoothing as sm
 from fleetrisk.operators.cohorts import SCORING
@@ -74,9 +74,9 @@ def recent_risk(ensemble: FittedEnsemble, features: DataFrame, cfg: RunConfig =
     return sm.latest_risk(smoothed, "ewma", cfg.tail_rows, order=["day", "prob"])
 
 
-def score_and_alert(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, feature_set: str = "m1") -> DataFrame:
+def score_and_alert(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, feature_set: str = "m1", mc: ModelConfig = ModelConfig()) -> DataFrame:
     """Score every scoring shard, smooth per truck, and save trucks at or above the threshold."""
-    ensemble = load_ensemble(spark, base, cfg, feature_set)
+    ensemble = load_ensemble(spark, base, cfg, feature_set, mc)
     latest = recent_risk(ensemble, scoring_feature_table(spark, base, cfg), cfg)
     alerts = sm.risk_alerts(latest, cfg.alert_threshold)
     out = output_folder(spark, f"alerts_{feature_set}", base, cfg)

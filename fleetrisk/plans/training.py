@@ -150,9 +150,9 @@ def train_failure_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT
         "model", "class", "precision", "recall", "f1", "support", "accuracy")
 
 
-def evaluate_models(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+def evaluate_models(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT, mc: mo.ModelConfig = mo.ModelConfig()) -> DataFrame:
     """Hold-out report per model on raw and on seven-row smoothed predictions."""
-    preds = _holdout_predictions(spark, base, cfg)
+    preds = _holdout_predictions(spark, base, cfg, mc=mc)
     raw = preds.select("model", "label", F.lit("raw").alias("mode"), (F.col("p") > 0.5).cast("int").alias("prediction"))
     smooth = sm.rolling_mean(preds, "p", cfg.rolling_rows, key=["model", "vin"], order=["day", "p"], out="_m").select(
         "model", "label", F.lit("smoothed").alias("mode"), sm.round_half_even("_m").alias("prediction"))
