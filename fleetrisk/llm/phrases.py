@@ -9,7 +9,7 @@ for word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import chain, compress
 
 import ahocorasick
 import numpy as np
@@ -18,7 +18,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.pretokens import UnitCache
 from fleetrisk.llm.shards import answered, bucket_bits, exchange, pack_documents, unpack
 from fleetrisk.llm.store import work_folder
 
@@ -28,14 +27,11 @@ FIRST = np.iinfo(np.int64).min
 RESULT = "id long, n_words long, n_removed long, kept binary"
 
 
-def _word_hashes() -> UnitCache:
-    return UnitCache(lambda words: map(xxhash.xxh64_intdigest, words))
-
-
-def _words(texts: list[bytes], cache: UnitCache) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a shard's words, and how many words each document has."""
-    hashes = [np.array(h, np.uint64) for h in cache.each(texts, bytes.split)]
-    return np.concatenate(hashes), np.array([len(h) for h in hashes])
+    words = [text.split() for text in texts]
+    sizes = np.array([len(own) for own in words])
+    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum()), sizes
 
 
 def _phrases(words: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,21 +114,15 @@ def remove_repeated_phrases(docs: DataFrame, width: int = 13, id_col: str = "doc
     folder = work_folder(docs.sparkSession, "phrases")
     shards = pack_documents(docs, f"{folder}/shards", id_col, text_col)
     bits = bucket_bits((shards.agg(F.sum("bytes")).first()[0] or 0) / 6)
-    caches: list[UnitCache] = []
-
-    def hashes() -> UnitCache:
-        if not caches:
-            caches.append(_word_hashes())
-        return caches[0]
 
     def keys_of(ids: list, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found, doc, _ = _phrases(*_words(texts, hashes()), width)
+        found, doc, _ = _phrases(*_words(texts), width)
         return _distinct(found, _ids(ids)[doc])[:2]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, own_sizes, packed, answers in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
             texts, owners = unpack(own_sizes, packed), _ids(ids)
-            words, sizes = _words(texts, hashes())
+            words, sizes = _words(texts)
             found, doc, start = _phrases(words, sizes, width)
             keys, least, largest, at = _distinct(found, owners[doc])
             earlier = answered(keys, bits, answers)
