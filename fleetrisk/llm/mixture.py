@@ -11,7 +11,7 @@ the tokens that are left.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,13 +49,15 @@ def _share(children: DataFrame, parent: list[str]) -> DataFrame:
     return rated.withColumn("given", F.when(full, F.col("room")).otherwise(F.col("open_rate") * F.col("weight"))).drop("rate", "open_rate")
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float | None = None, weights: DataFrame | None = None, smoothing: float = 0.7, max_epochs: int = 4) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float | None = None, weights: DataFrame | None = None, smoothing: float = 0.7, max_epochs: int = 4,
+                 shown: Callable[[str], Column] = F.col) -> DataFrame:
     """Token budget per leaf: ``levels``, ``tokens``, ``given``.
 
     ``leaves`` has the columns ``levels`` and ``tokens``. ``weights`` may give
     ``(path, weight)`` for nodes, the path being the level values joined by
-    ``/`` (``?`` for null); other nodes weigh their tokens to the power ``smoothing``, which
+    ``/``; other nodes weigh their tokens to the power ``smoothing``, which
     lifts small sources. Without ``budget`` all tokens are to be spent once.
+    ``shown`` turns a level's column into its text in a path.
     """
     levels = list(levels)
     totals = leaves.withColumn("room", F.col("tokens") * max_epochs)
@@ -65,8 +67,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float | None
     for depth in range(len(levels)):
         parent, own = levels[:depth] or ["root"], levels[:depth + 1]
         nodes = totals.groupBy(*own).agg(F.sum("tokens").alias("tokens"), F.sum("room").cast("double").alias("room")).where("tokens > 0")
-        path = F.concat_ws("/", *[F.when(F.col(c) == "", "?").otherwise(F.substring(c, 2, 1 << 30)) for c in own])
-        nodes = nodes.withColumn("node", path).withColumn("root", F.lit(1))
+        nodes = nodes.withColumn("node", F.concat_ws("/", *map(shown, own))).withColumn("root", F.lit(1))
         nodes = nodes.withColumn("weight", F.pow("tokens", F.lit(smoothing)))
         if weights is not None:
             wished = weights.select(F.col("path").alias("node"), F.col("weight").cast("double").alias("wished"))
@@ -81,7 +82,8 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], id_col: str = "doc_i
     """Documents drawn to the target weights, one row per use, with its ``into`` number from 0.
 
     ``levels`` names the tree's levels from the top and says what each is
-    computed from; null attributes form a node of their own. A leaf whose
+    computed from; null attributes form a node of their own, written ``?`` in
+    the paths of ``weights``. A leaf whose
     budget is q times its tokens and a rest uses every document q times, and
     in the last epoch those before the point in the seeded order where the rest
     is spent; the text of the document at that point is cut to what is left.
@@ -98,7 +100,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], id_col: str = "doc_i
     sizes = docs.select(F.col(id_col).alias("mix_id"), *(c.alias(n) for n, c in keyed.items()), size.alias("tokens"))
     sizes = saved(sizes.where("tokens > 0"), f"{folder}/sizes")
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs"))
-    shares = leaf_budgets(leaves, names, budget, weights, smoothing, max_epochs).join(leaves.select(*names, "docs"), names)
+    shares = leaf_budgets(leaves, names, budget, weights, smoothing, max_epochs, _plain_level).join(leaves.select(*names, "docs"), names)
     epochs = F.floor(F.col("given") / F.col("tokens") + 1e-9)
     shares = saved(shares.select(*names, "docs", epochs.alias("epochs"), (F.col("given") - epochs * F.col("tokens")).alias("rest")), f"{folder}/shares")
     cuts = F.struct("epochs", "place", "left").alias(f"cut{tail}")
@@ -114,6 +116,11 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], id_col: str = "doc_i
     return used.select(*[(text if tokens is None and c == text_col else F.col(c)).alias(c) for c in docs.columns if c != into], use.alias(into))
 
 
+def _plain_level(name: str) -> Column:
+    """A level's own text; levels are kept with a sign before it, so that null is unlike any text."""
+    return F.when(F.col(name) == "", "?").otherwise(F.substring(name, 2, 1 << 30))
+
+
 def _place(seed: int, ident: Column, epochs: Column) -> Column:
     """A document's place in its leaf's order for the last epoch: a hash from 0 to 2^63."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epochs, ident), 1)
