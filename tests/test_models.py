@@ -113,3 +113,20 @@ def test_ensemble_learns_planted_signal(spark):
     means = {r.label: r.m for r in scored.groupBy("label").agg(F.avg("prob").alias("m")).collect()}
     assert means[1] - means[0] > 0.3
     assert len(ens.grid) == 4
+
+
+def test_folds_of_few_rows_are_fitted_in_one_partition(spark, monkeypatch):
+    seen = []
+
+    class Fitted:
+        avgMetrics, bestModel = [0.5] * 4, None
+
+    def fit(self, rows):
+        kept = rows.persist()
+        seen.append((kept.count(), kept.rdd.getNumPartitions()))
+        kept.unpersist()
+        return Fitted
+
+    monkeypatch.setattr(mo.CrossValidator, "fit", fit)
+    mo.grid_search(_train(spark, [(i % 2, [float(i)]) for i in range(90)]), 1, mo.ModelConfig())
+    assert seen == [(90, 1)]
