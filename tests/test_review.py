@@ -69,6 +69,15 @@ def test_past_alerts_equal_those_of_runs_at_their_time(spark):
             assert r.claimed == (r.claim_entered is not None and r.claim_entered <= clock + dt.timedelta(hours=720))
 
 
+def test_past_alerts_use_more_tasks_for_more_truck_days(spark, monkeypatch):
+    base, clocks = data_dir("sf0.001"), [dt.datetime(2023, 12, 20, 12)]
+    few = review.alert_outcomes(spark, base, clocks=clocks)
+    monkeypatch.setattr(review, "TRUCK_DAYS_PER_TASK", 10)
+    many = review.alert_outcomes(spark, base, clocks=clocks)
+    assert few.rdd.getNumPartitions() == 1 and many.rdd.getNumPartitions() > 8
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_alerts_are_counted_per_threshold(spark):
     risks = spark.createDataFrame([("a", 0.9, True), ("b", 0.6, False), ("c", None, True)], "vin string, prob double, claimed boolean")
     assert [tuple(r) for r in threshold_report(risks, [0.5, 0.9, 0.95]).collect()] == [
