@@ -130,3 +130,12 @@ def test_folds_of_few_rows_are_fitted_in_one_partition(spark, monkeypatch):
     monkeypatch.setattr(mo.CrossValidator, "fit", fit)
     mo.grid_search(_train(spark, [(i % 2, [float(i)]) for i in range(90)]), 1, mo.ModelConfig())
     assert seen == [(90, 1)]
+
+
+def test_training_rows_are_spread_over_the_cores(spark):
+    rows, cores = spark.range(1000), spark.sparkContext.defaultParallelism
+    for least, parts in ((1, cores), (500, min(cores, 2)), (2000, 1)):
+        sized = mo.sized_for_fitting(rows, least_rows=least)
+        assert (sized.count(), sized.rdd.getNumPartitions()) == (1000, parts)
+        sized.unpersist()
+    assert mo.sized_for_fitting(rows, most_rows=10).rdd.getNumPartitions() == 100
