@@ -3,10 +3,13 @@
 from collections import Counter
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from fleetrisk.config import DEFAULT
-from fleetrisk.operators.features import FEATURE_COLUMNS
+from fleetrisk.operators.features import FEATURE_COLUMNS, plan_features
 from fleetrisk.plans import exports, jobs, scoring, training
 from fleetrisk.plans.outputs import report_counts
+from fleetrisk.sources.tables import Tables
 from helpers import data_dir
 
 CFG = replace(DEFAULT, healthy_cap=5, shard_size=3)
@@ -46,3 +49,13 @@ def test_exported_features_read_back_unchanged(spark):
     files = Counter(r.file for r in exported)
     assert len(files) > 3 and max(files.values()) <= 100
     assert len({(r.file, r.cohort) for r in exported}) == len(files)
+
+
+def test_features_of_chosen_trucks_need_no_other_rows(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    whole = plan_features(tables)
+    chosen = whole.cohorts.where(F.crc32("vin") % 3 == 0)
+    expected = Counter(map(str, whole.features.join(chosen.select("vin"), on="vin", how="left_semi").select(*FEATURE_COLUMNS).collect()))
+    for few_trucks in (False, True):
+        assert Counter(map(str, plan_features(tables, cohorts=chosen, few_trucks=few_trucks).features.collect())) == expected
+    assert 0 < expected.total() < whole.features.count()
