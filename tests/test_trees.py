@@ -13,7 +13,7 @@ def _rows(spark, n):
     """Made-up rows whose class depends on two features together; a third says nothing."""
     a, b = F.col("id") * 7919 % 101 / 100, F.col("id") * 104729 % 97 / 96
     label = ((a > 0.5) != (b > 0.3)).cast("int")
-    return spark.range(n).select(label.alias("label"), F.array(a, b, F.lit(1.0)).alias("_x"))
+    return spark.range(n).select("id", label.alias("label"), F.array(a, b, F.lit(1.0)).alias("_x"))
 
 
 def _accuracy(fitted, rows):
@@ -35,16 +35,17 @@ def test_first_tree_is_the_best_split(spark):
     fitted = trees.fit_trees(rows, 1, 1, 1.0)
     assert fitted.features.tolist() == [[0]] and 28 <= fitted.cuts[0, 0] <= 30
     flat = trees.fit_trees(rows.select("label", F.array(F.lit(0.0)).alias("_x")), 1, 1, 1.0)
-    assert flat.log_odds(np.array([[0.0], [5.0]])) == pytest.approx([-10 / 11] * 2)  # (10 - 20) / (40 / 4 + 1)
+    assert flat.log_odds(np.array([[0.0], [5.0]])) == pytest.approx([-1.0] * 2)  # twice the mean of 10 times 1 and 30 times -1
 
 
 def test_more_rows_than_one_partition_holds_are_fitted_by_all(spark):
     rows = _rows(spark, 600).withColumn("features", array_to_vector("_x"))
-    mc = mo.ModelConfig(gbt_trees=3)
+    mc, probs = mo.ModelConfig(gbt_trees=10), []
     for most_rows, kind in ((600, trees.BoostedTrees), (599, mo.GBTClassificationModel)):
         fitted = mo.fit_gbt(rows, mc, most_rows)
         assert isinstance(fitted, kind)
-        assert mo.trees_prob(fitted, rows, "p").where("p > 0 and p < 1").count() == 600
+        probs.append([r.p for r in mo.trees_prob(fitted, rows, "p").orderBy("id").select("p").collect()])
+    assert len(probs[0]) == 600 and probs[0] == pytest.approx(probs[1], abs=1e-9)
 
 
 def test_number_of_jobs_does_not_grow_with_the_trees(spark):
