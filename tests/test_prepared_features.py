@@ -1,5 +1,6 @@
 """What the jobs that prepare features must keep, whatever the input."""
 
+import threading
 from collections import Counter
 from dataclasses import replace
 
@@ -59,3 +60,11 @@ def test_features_of_chosen_trucks_need_no_other_rows(spark):
     for few_trucks in (False, True):
         assert Counter(map(str, plan_features(tables, cohorts=chosen, few_trucks=few_trucks).features.collect())) == expected
     assert 0 < expected.total() < whole.features.count()
+
+
+def test_inputs_are_checked_while_features_are_built(spark, monkeypatch):
+    building, seen = threading.Event(), []
+    monkeypatch.setattr(jobs, "check_inputs", lambda *_: seen.append(building.wait(20)))
+    with jobs.inputs_checked(spark, "unused"):
+        building.set()
+    assert seen == [True]
